@@ -383,3 +383,100 @@ def run_failure_summary_job(spark, root):
 
 def run_grid_coverage_job(spark, root):
     return run_grid_coverage(_runs(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Exports
+
+
+def script_layout(runs: DataFrame, job_logs: DataFrame, data_files: DataFrame) -> DataFrame:
+    """Runs in the script sweep's own layout: throughput and labels as in
+    ``run_throughput``, map tasks and bytes from the run's job log (0 without one),
+    and no predicted label."""
+    through = run_throughput(runs, data_files)
+    counters = run_log_counters(job_logs).select("run_id", "map_tasks", "bytes_read", "bytes_written")
+    base = distinct_runs(runs).select("test_id", "block_size", "num_reducers", "success", TIME)
+    joined = base.join(through, "test_id").join(counters, F.col("test_id") == F.col("run_id"), "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "data_file",
+        "records",
+        "file_size",
+        F.col("size_label").alias("file_size_str"),
+        "block_size",
+        "num_reducers",
+        F.coalesce("map_tasks", zero).alias("num_mappers"),
+        F.col(TIME).alias("execution_time"),
+        F.col("time_label").alias("execution_time_str"),
+        "success",
+        F.lit(None).cast("string").alias("result"),
+        F.coalesce("bytes_read", zero).alias("bytes_read"),
+        F.coalesce("bytes_written", zero).alias("bytes_written"),
+        F.col("records_per_sec").alias("throughput_records_per_sec"),
+        F.col("mb_per_sec").alias("throughput_mb_per_sec"),
+    )
+
+
+def export_script_layout(runs: DataFrame, job_logs: DataFrame, data_files: DataFrame, root: str, stamp: str) -> DataFrame:
+    """Write the script layout as timestamped CSV and JSON copies that also replace
+    the latest copies; returns the latest CSV read back."""
+    from tessera.sources.runs_io import write_snapshot
+    from tessera.sources.schemas import SCRIPT_RUNS
+
+    rows = script_layout(runs, job_logs, data_files)
+    write_snapshot(rows, root, stamp, "json", SCRIPT_RUNS)
+    return write_snapshot(rows, root, stamp, "csv", SCRIPT_RUNS)
+
+
+def performance_findings(runs: DataFrame, metric: str = TIME) -> DataFrame:
+    """The sweep's findings as (finding, value) rows: outcome counts, best and
+    worst runs and their speedup, mean time per reducer count, and each factor's
+    range of means and share."""
+    outcome = run_outcome_counts(runs)
+    speed = run_speedup(runs, metric)
+    reducers = factor_stats(runs, "num_reducers", metric)
+    impact = run_factor_impact(runs, metric=metric)
+
+    def rows(df: DataFrame, pairs) -> DataFrame:
+        return df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("finding"), v.cast("double").alias("value")) for n, v in pairs])).alias("r")).select("r.*")
+
+    parts = [
+        rows(outcome, [(c, F.col(c)) for c in ("total_tests", "successful_tests", "failed_tests")]),
+        rows(speed, [(c, F.col(c)) for c in ("best_test_id", "best_time", "worst_test_id", "worst_time", "speedup")]),
+        reducers.select(F.concat(F.lit("mean_time_reducers_"), F.col("num_reducers").cast("string")).alias("finding"), F.col("mean_time").alias("value")),
+        impact.select(F.concat(F.lit("range_sec_"), F.col("factor")).alias("finding"), F.col("range_sec").alias("value")),
+        impact.select(F.concat(F.lit("share_pct_"), F.col("factor")).alias("finding"), F.col("share_pct").alias("value")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def performance_analysis(runs: DataFrame, root: str, stamp: str) -> DataFrame:
+    """The whole sweep analysis: statistics, pivots and rankings written as CSV
+    tables under ``<root>/analysis``, the run log saved as CSV and JSON snapshots
+    with the sweep report, and the findings returned."""
+    from tessera.sources.runs_io import write_report, write_snapshot
+
+    base = root.rstrip("/")
+    tables = {
+        "stats_by_data_size": factor_stats(runs, "data_size"),
+        "stats_by_block_size": factor_stats(runs, "block_size"),
+        "stats_by_mappers": factor_stats(runs, "num_mappers"),
+        "stats_by_reducers": factor_stats(runs, "num_reducers"),
+        "pivot": run_pivot(runs),
+        "pivot_detail": run_pivot_detail(runs),
+        "interaction_means": run_interaction_means(runs),
+        "size_by_reducers": run_interaction_means(runs, "data_size", "num_reducers"),
+        "fastest": extreme_runs(runs),
+        "slowest": extreme_runs(runs, slowest=True),
+        "best_per_data_size": run_best_per_group(runs),
+        "factor_impact": run_factor_impact(runs),
+        "distribution": run_distribution(runs),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").option("header", True).csv(f"{base}/analysis/{name}")
+    write_snapshot(runs, base, stamp, "csv")
+    write_report(runs, base, stamp)
+    return performance_findings(runs)
