@@ -585,3 +585,28 @@ def encounter_duration_quartiles_job(spark, root):
 
 def encounter_duration_quantiles_approx_job(spark, root):
     return encounter_duration_quantiles_approx(*_t(spark, root, "encounters"))
+
+
+def procedure_code_heavy_hitters_approx(procedures: DataFrame, share: float = 0.01) -> DataFrame:
+    """Procedure codes holding at least ``share`` of all procedure rows."""
+    from tessera.operators.frequent import heavy_hitters
+
+    return heavy_hitters(procedures.select("code"), "code", share)
+
+
+def procedure_code_heavy_hitters_approx_job(spark, root):
+    return procedure_code_heavy_hitters_approx(*_t(spark, root, "procedures"))
+
+
+def hospital_catalog_register_job(spark, root):
+    from tessera.sources.catalog import register_tables
+
+    return register_tables(spark, root)
+
+
+def hospital_parquet_ingest_job(spark, root):
+    from tessera.session import shared_dir
+    from tessera.sources.ingest import ingest_hospital
+    from tessera.tables import HOSPITAL_TABLES, read_tables
+
+    return ingest_hospital(spark, read_tables(spark, root, HOSPITAL_TABLES), shared_dir(spark, "tessera", "hospital_ingest"))

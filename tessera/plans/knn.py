@@ -190,3 +190,37 @@ def knn_rejected_lines_job(spark, root):
     from tessera.sources.points import rejected_lines
 
     return rejected_lines(read_table(spark, root, "training_lines"))
+
+
+def knn_classify_approximate(points: DataFrame, queries: DataFrame, dim: int = 6, **lsh) -> DataFrame:
+    """A label for every query from approximate neighbours: only points sharing a
+    random-projection bucket with the query are compared. Queries with fewer than
+    k candidates are classified exactly instead, so every valid query gets a label."""
+    from tessera.operators.lsh import approximate_neighbours
+
+    near = approximate_neighbours(points, queries, dim, **lsh)
+    voted = majority_vote(near, ["query_id"], "label")
+    found = near.groupBy("query_id").agg(F.max("rank").alias("found"))
+    short = queries.join(found, "query_id", "left").where(F.coalesce("found", F.lit(0)) < F.col("k")).select(
+        "query_id", "k", "features"
+    )
+    complete = voted.join(short.select("query_id"), "query_id", "left_anti")
+    exact = majority_vote(nearest_neighbours(points, short, dim), ["query_id"], "label")
+    return complete.unionByName(exact)
+
+
+def knn_classify_approximate_job(spark, root):
+    return knn_classify_approximate(_points(spark, root), _queries(spark, root))
+
+
+def knn_prediction_write_job(spark, root):
+    from tessera.session import shared_dir
+
+    predictions = knn_classify_batch(_points(spark, root), _queries(spark, root))
+    return write_predictions(predictions, shared_dir(spark, "tessera", "knn_predictions"))
+
+
+def knn_classify_distinct_job(spark, root):
+    from tessera.session import shared_dir
+
+    return classify_distinct_to_folder(_points(spark, root), DEFAULT_PARAMS, shared_dir(spark, "tessera", "knn_label"))

@@ -480,3 +480,44 @@ def performance_analysis(runs: DataFrame, root: str, stamp: str) -> DataFrame:
     write_snapshot(runs, base, stamp, "csv")
     write_report(runs, base, stamp)
     return performance_findings(runs)
+
+
+def _stamp() -> str:
+    from datetime import datetime, timezone
+
+    return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    from tessera.session import shared_dir
+
+    return shared_dir(spark, "tessera", name)
+
+
+def run_results_snapshot_csv_job(spark, root):
+    from tessera.sources.runs_io import write_snapshot
+
+    return write_snapshot(_runs(spark, root), _out(spark, "run_snapshots_csv"), _stamp(), "csv")
+
+
+def run_results_snapshot_json_job(spark, root):
+    from tessera.sources.runs_io import write_snapshot
+
+    return write_snapshot(_runs(spark, root), _out(spark, "run_snapshots_json"), _stamp(), "json")
+
+
+def run_report_json_job(spark, root):
+    from tessera.sources.runs_io import write_report
+
+    return write_report(_runs(spark, root), _out(spark, "run_report"), _stamp())
+
+
+def run_script_layout_export_job(spark, root):
+    return export_script_layout(
+        _runs(spark, root), read_table(spark, root, "job_logs"), read_table(spark, root, "data_files"),
+        _out(spark, "run_script_export"), _stamp(),
+    )
+
+
+def knn_performance_analysis_job(spark, root):
+    return performance_analysis(_runs(spark, root), _out(spark, "run_analysis"), _stamp())

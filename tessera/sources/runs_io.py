@@ -80,7 +80,14 @@ def snapshot_paths(root: str, stamp: str, fmt: str) -> tuple[str, str]:
 def _write(df: DataFrame, path: str, fmt: str) -> None:
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+        (
+            w.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     elif fmt == "json":
         w.option("ignoreNullFields", False).json(path)
     else:
