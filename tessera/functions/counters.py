@@ -16,7 +16,7 @@ def first_counter(log, name: str) -> Column:
 
 def last_line_counter(log, marker: str) -> Column:
     """On the last line containing ``marker``, the digits after ``=`` and any spaces; 0 if none."""
-    lines = F.regexp_extract_all(col(log), F.lit(r"[^\n]*" + _quote(marker) + r"[^\n]*"), F.lit(0))
+    lines = F.filter(F.split(col(log), "\n"), lambda line: line.contains(marker))
     last = F.try_element_at(lines, F.lit(-1))
     digits = F.regexp_extract(last, r"=\s*(\d+)", 1)
     return F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint"))

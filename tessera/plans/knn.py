@@ -15,7 +15,7 @@ from tessera.functions.distance import squared_distance
 from tessera.operators import majority_vote, top_n
 from tessera.operators.nearest import nearest_neighbours
 from tessera.sources.points import parse_params, read_points, read_query_points
-from tessera.tables import read_table
+from tessera.tables import read_table, spread
 
 DEFAULT_QUERY = [0.5, -1.2, 0.3, 0.1, 0.8, -0.5]
 DEFAULT_K = 3
@@ -147,11 +147,11 @@ def read_params_line(spark: SparkSession, path: str) -> str:
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return read_points(read_table(spark, root, "training_lines"))
+    return read_points(spread(read_table(spark, root, "training_lines")))
 
 
 def _queries(spark: SparkSession, root: str) -> DataFrame:
-    return read_query_points(read_table(spark, root, "query_lines"))
+    return read_query_points(spread(read_table(spark, root, "query_lines")))
 
 
 def knn_distances_job(spark, root):
@@ -189,7 +189,7 @@ def knn_query_points_load_job(spark, root):
 def knn_rejected_lines_job(spark, root):
     from tessera.sources.points import rejected_lines
 
-    return rejected_lines(read_table(spark, root, "training_lines"))
+    return rejected_lines(spread(read_table(spark, root, "training_lines")))
 
 
 def knn_classify_approximate(points: DataFrame, queries: DataFrame, dim: int = 6, **lsh) -> DataFrame:

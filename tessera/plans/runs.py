@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import first_line, format_size, format_time, records_from_name
 from tessera.functions.counters import first_counter, last_line_counter
 from tessera.operators.quantiles import QUARTILES
-from tessera.tables import read_table
+from tessera.tables import read_table, spread
 
 TIME = "execution_time_sec"
 FACTORS = ["data_size", "block_size", "num_mappers", "num_reducers"]
@@ -370,11 +370,11 @@ def run_throughput_job(spark, root):
 
 
 def run_log_counters_job(spark, root):
-    return run_log_counters(read_table(spark, root, "job_logs"))
+    return run_log_counters(spread(read_table(spark, root, "job_logs")))
 
 
 def run_counters_enriched_job(spark, root):
-    return run_counters_enriched(_runs(spark, root), read_table(spark, root, "job_logs"))
+    return run_counters_enriched(_runs(spark, root), spread(read_table(spark, root, "job_logs")))
 
 
 def run_failure_summary_job(spark, root):

@@ -15,7 +15,22 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import DECIMAL_NUMBER
 
 DIM = 6
-WHITESPACE_EDGES = r"^\s+|\s+$"
+# White space trimmed from tokens: space and the ASCII tab, line and form feeds.
+TRIM_CHARS = " \t\n\r\f\u000b"
+_W = "[ \\t\\n\\r\\f\\x0B]*"
+_NUM = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def valid_point_pattern(dim: int = DIM) -> str:
+    """A whole training line that parses: ``dim`` numbers, each followed by one or
+    more commas, then a non-empty label token (later tokens are ignored)."""
+    return f"^,*({_W}{_NUM}{_W},+){{{dim}}}[^,]"
+
+
+def valid_query_pattern(dim: int = DIM) -> str:
+    """A whole query line that parses: a whole number K of at least 1, then ``dim``
+    numbers; later tokens are ignored."""
+    return f"^,*{_W}[+]?0*[1-9][0-9]*{_W}(,+{_W}{_NUM}{_W}){{{dim}}}(,.*)?$"
 
 
 class InvalidLineError(ValueError):
@@ -23,87 +38,97 @@ class InvalidLineError(ValueError):
 
 
 def tokens(line) -> Column:
-    """Comma-separated tokens, empty ones dropped, each trimmed of white space."""
+    """Comma-separated tokens with empty ones dropped (``a,,b`` gives two tokens).
+
+    A single-character split and ``array_remove`` need no regular expression and
+    no lambda, so the tokenizer stays cheap even where the optimizer copies it
+    into a pushed-down filter."""
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.filter(F.split(line, ",", -1), lambda t: t != "")
-    return F.transform(parts, lambda t: F.regexp_replace(t, WHITESPACE_EDGES, ""))
+    return F.array_remove(F.split(line, ",", -1), "")
 
 
-def _numbers_ok(tok: Column, start: int, count: int) -> Column:
-    return F.forall(F.slice(tok, start, count), lambda t: t.rlike(DECIMAL_NUMBER))
+def token(tok: Column, i: int) -> Column:
+    """The i-th token (0-based), trimmed; NULL past the end."""
+    return F.btrim(F.get(tok, F.lit(i)), F.lit(TRIM_CHARS))
 
 
 def _as_doubles(tok: Column, start: int, count: int) -> Column:
-    return F.transform(F.slice(tok, start, count), lambda t: t.try_cast("double"))
-
-
-def classify_training_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Every training line with ``status`` (``skip``, ``ok``, ``bad_number`` or
-    ``missing_field``) and, for valid ones, ``features`` and ``label``."""
-    tok = tokens("line")
-    skip = F.col("line").startswith("feature_0") | F.col("line").rlike(r"^\s*$")
-    numbers_ok = _numbers_ok(F.col("__tok"), 1, dim)
-    status = (
-        F.when(F.col("__skip"), F.lit("skip"))
-        .when(~numbers_ok, F.lit("bad_number"))
-        .when(F.size("__tok") < dim + 1, F.lit("missing_field"))
-        .otherwise(F.lit("ok"))
-    )
-    return (
-        lines.withColumn("__tok", tok)
-        .withColumn("__skip", skip)
-        .withColumn("status", status)
-        .withColumn("features", F.when(F.col("status") == "ok", _as_doubles(F.col("__tok"), 1, dim)))
-        .withColumn("label", F.when(F.col("status") == "ok", F.element_at("__tok", dim + 1)))
-        .drop("__tok", "__skip")
-    )
+    return F.array(*[token(tok, i).try_cast("double") for i in range(start, start + count)])
+
+
+def _parsed_once(parsed: Column) -> Column:
+    """Emit the parsed fields through a one-row generator.
+
+    Filters on parsed values (a distance cut, a bucket match) are otherwise
+    pushed below the projection with the whole parse copied into them once per
+    reference; a generator's output is computed once per row and filters on it
+    stay above it."""
+    return F.inline(F.array(parsed))
+
+
+def _skipped(line: Column) -> Column:
+    return line.startswith("feature_0") | (F.btrim(line, F.lit(TRIM_CHARS)) == "")
 
 
 def read_points(lines: DataFrame, strict: bool = False, dim: int = DIM) -> DataFrame:
     """Valid training lines as ``point_id`` (the line id), ``features`` and ``label``.
 
-    Header and blank lines are skipped. In strict mode any other malformed line
-    fails the job (checked with one extra pass over the lines); otherwise such
-    lines are left out, and ``rejected_lines`` lists them for quarantine."""
-    parsed = classify_training_lines(lines, dim)
+    Header and blank lines are skipped. Validity is one anchored pattern over the
+    raw line, so the filter stays cheap wherever the optimizer places it, and only
+    valid lines are split into tokens. In strict mode any other malformed line
+    fails the job (checked with one extra pass); otherwise such lines are left
+    out, and ``rejected_lines`` lists them for quarantine."""
+    line = F.col("line")
+    ok = F.coalesce(line.rlike(valid_point_pattern(dim)), F.lit(False)) & ~_skipped(line)
     if strict:
-        bad = parsed.where(F.col("status").isin("bad_number", "missing_field")).select("line_id", "status").limit(1).collect()
+        bad = lines.where(~ok & ~_skipped(line)).select("line_id").limit(1).collect()
         if bad:
-            raise InvalidLineError(f"line {bad[0]['line_id']} is not a valid point ({bad[0]['status']})")
-    return parsed.where(F.col("status") == "ok").select(F.col("line_id").alias("point_id"), "features", "label")
+            raise InvalidLineError(f"line {bad[0]['line_id']} is not a valid point")
+    tok = F.col("__tok")
+    parsed = F.struct(_as_doubles(tok, 0, dim).alias("features"), token(tok, dim).alias("label"))
+    return (
+        lines.where(ok)
+        .select(F.col("line_id").alias("point_id"), tokens("line").alias("__tok"))
+        .select("point_id", _parsed_once(parsed))
+    )
 
 
 def rejected_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
     """Lines that are not valid points, with the reason: ``bad_number`` when one of
-    the first six tokens is not a number, else ``missing_field``."""
-    parsed = classify_training_lines(lines, dim)
-    return parsed.where(F.col("status").isin("bad_number", "missing_field")).select(
-        "line_id", "file", "line", F.col("status").alias("reason")
-    )
-
-
-def classify_query_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Every query line with ``valid``, and for valid ones ``k`` and ``features``."""
+    the first six tokens is not a number, else ``missing_field``. Header and blank
+    lines are skipped, not rejected."""
+    line = F.col("line")
+    bad = ~F.coalesce(line.rlike(valid_point_pattern(dim)), F.lit(False)) & ~_skipped(line)
     tok = F.col("__tok")
-    k_ok = F.element_at(tok, 1).rlike(r"^[+-]?[0-9]+$") & (F.element_at(tok, 1).try_cast("int") >= 1)
-    valid = (F.size(tok) >= dim + 1) & F.coalesce(k_ok, F.lit(False)) & _numbers_ok(tok, 2, dim)
+    numbers_ok = F.lit(True)
+    for i in range(dim):
+        t = token(tok, i)
+        numbers_ok = numbers_ok & (t.isNull() | F.coalesce(t.rlike(DECIMAL_NUMBER), F.lit(False)))
+    reason = F.when(~numbers_ok, F.lit("bad_number")).otherwise(F.lit("missing_field"))
     return (
-        lines.withColumn("__tok", tokens("line"))
-        .withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumn("k", F.when(F.col("valid"), F.element_at(tok, 1).try_cast("int")))
-        .withColumn("features", F.when(F.col("valid"), _as_doubles(tok, 2, dim)))
-        .drop("__tok")
+        lines.where(bad)
+        .select("line_id", "file", "line", tokens("line").alias("__tok"))
+        .select("line_id", "file", "line", reason.alias("reason"))
     )
 
 
 def read_query_points(lines: DataFrame, dim: int = DIM) -> DataFrame:
     """Valid query lines as ``query_id``, ``k`` (at least 1) and ``features``."""
-    return classify_query_lines(lines, dim).where("valid").select("query_id", "k", "features")
+    ok = F.coalesce(F.col("line").rlike(valid_query_pattern(dim)), F.lit(False))
+    tok = F.col("__tok")
+    parsed = F.struct(token(tok, 0).try_cast("int").alias("k"), _as_doubles(tok, 1, dim).alias("features"))
+    return (
+        lines.where(ok)
+        .select("query_id", tokens("line").alias("__tok"))
+        .select("query_id", _parsed_once(parsed))
+        .where(F.col("k").isNotNull())
+    )
 
 
 def rejected_query_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Query lines that give no query point, kept for quarantine."""
-    return classify_query_lines(lines, dim).where(~F.col("valid")).select("query_id", "line")
+    """Query lines that give no query point (K below 1, too few or bad numbers)."""
+    ok = F.coalesce(F.col("line").rlike(valid_query_pattern(dim)), F.lit(False))
+    return lines.where(~ok).select("query_id", "line")
 
 
 def parse_params(text: str, dim: int = DIM) -> tuple[int, list[float]]:

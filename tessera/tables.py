@@ -20,3 +20,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy row work.
+
+    A table stored as one small file (one Parquet row group) is read by a single
+    task. Only in that case are rows dealt round-robin to ``min_partitions``
+    (default: the default parallelism); a large input already arrives in at least
+    that many splits and is left alone, so it pays no extra shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
