@@ -121,6 +121,7 @@ def costliest_procedures(
     patients: DataFrame,
     n: int = 5,
     guarded: bool = False,
+    prune: bool = True,
 ) -> DataFrame:
     """The n costliest procedures whose encounter exists, with payer and patient.
 
@@ -133,6 +134,7 @@ def costliest_procedures(
     ``top_n_through`` joins only the procedures above a cost cut-off found by a
     per-task top-m, checks that n rows survive, and falls back to the full joins
     otherwise: the big tables are scanned but never shuffled in the common case.
+    ``prune=False`` always runs the full joins.
     """
     if guarded:
         procedures = guard_starts(procedures)
@@ -163,7 +165,7 @@ def costliest_procedures(
         return with_person.select("procedure_cost", "patient_id", "encounter_id", "payer_name", *name_cols)
 
     order = [F.desc_nulls_last("procedure_cost"), *_asc("patient_id", "encounter_id", "payer_name", *name_cols)]
-    best = top_n_through(fact, "procedure_cost", n, build, order)
+    best = top_n_through(fact, "procedure_cost", n, build, order, rounds=3 if prune else 0)
     if guarded:
         return best.select("procedure_cost", "patient_id", "first", "last", "payer_name", "encounter_id")
     return best.select("patient_id", "patient_name", "encounter_id", "payer_name", "procedure_cost")
@@ -340,7 +342,9 @@ def procedure_cost_by_class(procedures: DataFrame, encounters: DataFrame) -> Dat
 READMISSION_COLUMNS = ["id", "patient", "start_s", "stop_s", "total_claim_cost", "start_ts"]
 
 
-def readmission_flags(encounters: DataFrame, days: int = 30, classes: list[str] | None = None) -> DataFrame:
+def readmission_flags(
+    encounters: DataFrame, days: int = 30, classes: list[str] | None = None, chunk_seconds: int = 31 * 86400
+) -> DataFrame:
     """One row per distinct encounter with a parsed start and a patient, flagged
     ``readmission`` when its start lies 0 to ``days`` days (inclusive) after the
     latest parsed stop among that patient's earlier encounters, ordered by (start, id).
@@ -366,7 +370,7 @@ def readmission_flags(encounters: DataFrame, days: int = 30, classes: list[str]
         .where(F.col("start_s").isNotNull())
         .dropDuplicates(["id"])
     )
-    flagged = prior_max(rows, "patient", "start_s", "id", "stop_s", "prior_stop")
+    flagged = prior_max(rows, "patient", "start_s", "id", "stop_s", "prior_stop", chunk_seconds)
     gap = F.col("start_s") - F.col("prior_stop")
     return flagged.withColumn("readmission", F.coalesce((gap >= 0) & (gap <= days * 86400), F.lit(False)))
 
