@@ -22,6 +22,7 @@ def top_n_through(
     order: Sequence[Column],
     probe: int = 256,
     rounds: int = 3,
+    raw_score: str | None = None,
 ) -> DataFrame:
     """Top n rows of ``build(fact)`` when ``order`` starts with ``score`` descending.
 
@@ -34,6 +35,10 @@ def top_n_through(
     so the answer is exact. Otherwise m grows, and after ``rounds`` tries the whole
     table is built with ordinary joins. ``build`` receives ``small=True`` when its
     input is one of these bounded candidate sets.
+
+    ``raw_score`` names a stored column whose value exceeds the cut whenever
+    ``score`` does (for example the cost before NaN was mapped to NULL); the cut
+    is then also applied to it, in a form Parquet can use to skip row groups.
     """
     m = max(probe, 4 * n)
     scored = fact.where(F.col(score).isNotNull())
@@ -42,7 +47,10 @@ def top_n_through(
         cut, seen = cut_row[0], cut_row[1]
         if seen < m:
             break  # fewer than m scored rows in all: nothing to prune
-        built = build(fact.where(F.col(score) > F.lit(cut)), True)
+        above = F.col(score) > F.lit(cut)
+        if raw_score is not None:
+            above = above & (F.col(raw_score) > F.lit(cut))
+        built = build(fact.where(above), True)
         if built.limit(n).count() >= n:
             return built.orderBy(*order).limit(n)
         m *= 16

@@ -145,6 +145,7 @@ def costliest_procedures(
         F.col("patient").alias("patient_id"),
         F.col("encounter").alias("encounter_id"),
         nan_to_null("base_cost").alias("procedure_cost"),
+        "base_cost",
     )
     enc = encounters.select(F.col("id").alias("enc_id"), F.col("payer").alias("enc_payer"))
     payer_names = payers.select(F.col("id").alias("payer_key"), F.col("name").alias("payer_name"))
@@ -165,7 +166,8 @@ def costliest_procedures(
         return with_person.select("procedure_cost", "patient_id", "encounter_id", "payer_name", *name_cols)
 
     order = [F.desc_nulls_last("procedure_cost"), *_asc("patient_id", "encounter_id", "payer_name", *name_cols)]
-    best = top_n_through(fact, "procedure_cost", n, build, order, rounds=3 if prune else 0)
+    # NaN sorts above every number, so base_cost > cut holds whenever the cleaned cost does.
+    best = top_n_through(fact, "procedure_cost", n, build, order, rounds=3 if prune else 0, raw_score="base_cost")
     if guarded:
         return best.select("procedure_cost", "patient_id", "first", "last", "payer_name", "encounter_id")
     return best.select("patient_id", "patient_name", "encounter_id", "payer_name", "procedure_cost")
@@ -368,9 +370,8 @@ def readmission_flags(
             parse_utc("start_time").alias("start_ts"),
         )
         .where(F.col("start_s").isNotNull())
-        .dropDuplicates(["id"])
     )
-    flagged = prior_max(rows, "patient", "start_s", "id", "stop_s", "prior_stop", chunk_seconds)
+    flagged = prior_max(rows, "patient", "start_s", "id", "stop_s", "prior_stop", chunk_seconds, distinct=True)
     gap = F.col("start_s") - F.col("prior_stop")
     return flagged.withColumn("readmission", F.coalesce((gap >= 0) & (gap <= days * 86400), F.lit(False)))
 
