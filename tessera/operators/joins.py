@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_is_small: bool) -> DataFrame:
+def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, max_left_rows: int | None = None) -> DataFrame:
     """Left outer join of ``left`` to ``right`` on ``left_key == right_key``.
 
-    A left outer join can only broadcast its right side, so a handful of rows
-    looked up in a large table would otherwise shuffle the whole table. When the
-    caller has proven ``left`` small (for instance it is the result of a limit),
-    the right side is first cut down by a broadcast semi join on the distinct left
-    keys, so it is scanned once and never shuffled. Otherwise a plain join lets
-    Spark and AQE choose the strategy.
+    A left outer join can only broadcast its right side, so looking a handful of
+    rows up in a large table would otherwise shuffle the whole table. When the
+    caller bounds ``left`` (for instance it is the result of a limit), up to
+    ``max_left_rows`` rows are fetched once; their distinct keys become an ``IN``
+    filter that the scan of ``right`` can push down, and the fetched rows are
+    joined locally, so ``left`` is computed once and ``right`` is never shuffled
+    whole. If ``left`` turns out larger than the bound, or no bound is given, a
+    plain join lets Spark and AQE choose the strategy.
     """
-    if left_is_small:
-        keys = left.select(F.col(left_key).alias("__lookup_key")).where(F.col("__lookup_key").isNotNull()).distinct()
-        right = right.join(F.broadcast(keys), right[right_key] == keys["__lookup_key"], "left_semi")
+    if max_left_rows is not None:
+        rows = left.limit(max_left_rows + 1).collect()
+        if len(rows) <= max_left_rows:
+            spark = left.sparkSession
+            fetched = spark.createDataFrame(rows, left.schema)
+            keys = sorted({r[left_key] for r in rows if r[left_key] is not None})
+            matched = right.where(F.col(right_key).isin(keys)) if keys else right.where(F.lit(False))
+            return fetched.join(matched, fetched[left_key] == matched[right_key], "left")
     return left.join(right, left[left_key] == right[right_key], "left")

@@ -30,6 +30,10 @@ from tessera.operators import lookup, prior_max, top_n, top_n_through
 from tessera.tables import read_table
 
 
+# Rows fetched to the driver at most when looking up names for a bounded candidate set.
+LOOKUP_ROWS = 200_000
+
+
 def _asc(*names: str) -> list[Column]:
     return [F.asc_nulls_last(n) for n in names]
 
@@ -102,7 +106,7 @@ def longest_procedures(procedures: DataFrame, patients: DataFrame, n: int = 5, g
         name_cols = ["patient_name"]
     proc_order = [F.desc_nulls_last("duration_sec"), *_asc("patient_id", "encounter_id", "start_time", "stop_time")]
     best = top_n(procs, proc_order, n)
-    joined = lookup(best, names, "patient_id", "id", left_is_small=True)
+    joined = lookup(best, names, "patient_id", "id", max_left_rows=n)
     if guarded:
         cols = ["patient_id", "first", "last", "encounter_id", "start_time", "stop_time", "duration_sec"]
     else:
@@ -162,7 +166,7 @@ def costliest_procedures(
         else:
             joined = rows.join(enc, F.col("encounter_id") == F.col("enc_id"), "inner")
         with_payer = joined.join(payer_names, F.col("enc_payer") == F.col("payer_key"), "left")
-        with_person = lookup(with_payer, people, "patient_id", "person_id", left_is_small=small)
+        with_person = lookup(with_payer, people, "patient_id", "person_id", max_left_rows=LOOKUP_ROWS if small else None)
         return with_person.select("procedure_cost", "patient_id", "encounter_id", "payer_name", *name_cols)
 
     order = [F.desc_nulls_last("procedure_cost"), *_asc("patient_id", "encounter_id", "payer_name", *name_cols)]
@@ -396,7 +400,7 @@ def top_readmitted_patients(
     order = [F.desc("readmissions"), F.asc("patient_id")]
     best = top_n(counts, order, n)
     names = patients.dropDuplicates(["id"]).select(F.col("id"), full_name("first", "last").alias("patient_name"))
-    joined = lookup(best, names, "patient_id", "id", left_is_small=True)
+    joined = lookup(best, names, "patient_id", "id", max_left_rows=n)
     return top_n(joined.select("patient_id", "patient_name", "readmissions"), order, n)
 
 

@@ -19,9 +19,10 @@ def test_top_n_reports_use_take_ordered(spark, sf001):
         assert "TakeOrderedAndProject" in plan(job(spark, sf001))
 
 
-def test_longest_procedures_never_shuffles_patients(spark, sf001):
-    text = plan(H.longest_procedures_job(spark, sf001))
-    assert "BroadcastExchange" in text and "SortMergeJoin" not in text
+def test_name_lookup_filters_patients_at_the_scan(spark, sf001):
+    for job in (H.longest_procedures_job, H.top_readmitted_patients_job):
+        text = plan(job(spark, sf001))
+        assert "In(id, [" in text
 
 
 def test_costliest_candidates_are_broadcast(spark, sf001):
