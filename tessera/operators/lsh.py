@@ -75,14 +75,14 @@ def approximate_neighbours(
         ).first()
         width = width_factor * (float(np.nanmean([s if s is not None else np.nan for s in stds])) or 1.0)
     directions, offsets = projection_plan(dim, tables, projections, seed)
-    n_queries = queries.count()
-    pairs = candidate_pairs(points, queries, directions, offsets, width, n_queries <= max_broadcast_queries)
+    shape = queries.agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("kmax")).first()
+    pairs = candidate_pairs(points, queries, directions, offsets, width, shape["n"] <= max_broadcast_queries)
     dist = None
     for i in range(dim):
         diff = F.col("features").getItem(i) - F.col("qf").getItem(i)
         dist = diff * diff if dist is None else dist + diff * diff
     scored = pairs.select("query_id", "k", "point_id", "label", dist.alias("distance"))
-    kmax = queries.agg(F.max("k")).first()[0] or 0
+    kmax = shape["kmax"] or 0
     w = Window.partitionBy("query_id").orderBy("distance", "point_id")
     ranked = scored.withColumn("rank", F.row_number().over(w))
     return ranked.where((F.col("rank") <= F.lit(kmax)) & (F.col("rank") <= F.col("k")))

@@ -196,9 +196,12 @@ def knn_classify_approximate(points: DataFrame, queries: DataFrame, dim: int = 6
     """A label for every query from approximate neighbours: only points sharing a
     random-projection bucket with the query are compared. Queries with fewer than
     k candidates are classified exactly instead, so every valid query gets a label."""
+    from pyspark import StorageLevel
+
     from tessera.operators.lsh import approximate_neighbours
 
-    near = approximate_neighbours(points, queries, dim, **lsh)
+    # k rows per query, read three times below: kept rather than recomputed.
+    near = approximate_neighbours(points, queries, dim, **lsh).persist(StorageLevel.MEMORY_AND_DISK)
     voted = majority_vote(near, ["query_id"], "label")
     found = near.groupBy("query_id").agg(F.max("rank").alias("found"))
     short = queries.join(found, "query_id", "left").where(F.coalesce("found", F.lit(0)) < F.col("k")).select(
