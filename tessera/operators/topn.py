@@ -22,35 +22,30 @@ def top_n_through(
     order: Sequence[Column],
     probe: int = 256,
     rounds: int = 3,
-    raw_score: str | None = None,
 ) -> DataFrame:
     """Top n rows of ``build(fact)`` when ``order`` starts with ``score`` descending.
 
     ``build`` maps fact rows to output rows one by one (for example an inner join
     that may drop or repeat a fact row) and carries ``score`` through unchanged.
-    Instead of joining the whole fact table, the operator finds the m-th largest
-    score ``cut`` with a per-task top-m, keeps only fact rows scoring strictly
-    above it (fewer than m rows, so broadcasting them is safe), and builds those.
+    Instead of joining the whole fact table, the operator fetches the m best fact
+    rows with a per-task top-m (one scan), keeps those scoring strictly above the
+    m-th score ``cut`` (every such row of the table is among them; fewer than m,
+    so broadcasting them is safe), and builds those.
     If at least n output rows survive, no excluded row can rank among the first n,
     so the answer is exact. Otherwise m grows, and after ``rounds`` tries the whole
     table is built with ordinary joins. ``build`` receives ``small=True`` when its
     input is one of these bounded candidate sets.
-
-    ``raw_score`` names a stored column whose value exceeds the cut whenever
-    ``score`` does (for example the cost before NaN was mapped to NULL); the cut
-    is then also applied to it, in a form Parquet can use to skip row groups.
     """
     m = max(probe, 4 * n)
+    spark = fact.sparkSession
     scored = fact.where(F.col(score).isNotNull())
     for _ in range(rounds):
-        cut_row = scored.select(score).orderBy(F.desc(score)).limit(m).agg(F.min(score), F.count(F.lit(1))).first()
-        cut, seen = cut_row[0], cut_row[1]
-        if seen < m:
+        head = scored.orderBy(F.desc(score)).limit(m).collect()
+        if len(head) < m:
             break  # fewer than m scored rows in all: nothing to prune
-        above = F.col(score) > F.lit(cut)
-        if raw_score is not None:
-            above = above & (F.col(raw_score) > F.lit(cut))
-        built = build(fact.where(above), True)
+        cut = head[-1][score]
+        above = [r for r in head if r[score] > cut]
+        built = build(spark.createDataFrame(above, fact.schema), True)
         if built.limit(n).count() >= n:
             return built.orderBy(*order).limit(n)
         m *= 16

@@ -57,23 +57,25 @@ def knn_classify_distinct(
     the point with the largest point_id at that distance (a later line overwrites
     an earlier one). Equals ``knn_classify`` when no distances tie.
 
-    The k smallest distinct distances lie below the largest of the m smallest
-    distances as soon as those m rows hold more than k distinct values, so only
-    rows under that cut (fewer than m) are grouped. Heavily tied data grows m and
-    finally groups all rows by distance, which partial aggregation keeps cheap."""
+    The m nearest rows are fetched with one per-task top-m scan. Every row closer
+    than the m-th distance is among them, so once they hold more than k distinct
+    distances the k smallest distinct distances and all their rows are known, and
+    the vote runs on those fewer than m rows. Heavily tied data grows m and finally
+    groups all rows by distance, which partial aggregation keeps cheap."""
     _check_k(k)
     dist = knn_distances(points, query)
+    spark = points.sparkSession
     m = max(probe, 8 * k)
     candidates = None
     for _ in range(rounds):
-        head = dist.select("distance").orderBy("distance").limit(m)
-        stats = head.agg(F.count(F.lit(1)), F.count_distinct("distance"), F.max("distance")).first()
-        rows, distinct, cut = stats[0], stats[1], stats[2]
-        if rows < m:
-            candidates = dist
+        head = dist.orderBy("distance", "point_id").limit(m).collect()
+        distances = [r["distance"] for r in head]
+        if len(head) < m:
+            candidates = spark.createDataFrame(head, dist.schema)
             break
-        if distinct > k:
-            candidates = dist.where(F.col("distance") < F.lit(cut))
+        cut = distances[-1]
+        if len({d for d in distances if d < cut}) >= k:
+            candidates = spark.createDataFrame([r for r in head if r["distance"] < cut], dist.schema)
             break
         m *= 16
     if candidates is None:
