@@ -366,6 +366,7 @@ def readmission_flags(
         rows.select(
             "id",
             "patient",
+            "encounterclass",
             epoch_seconds("start_time").alias("start_s"),
             epoch_seconds("stop_time").alias("stop_s"),
             nan_to_null("total_claim_cost").alias("total_claim_cost"),
@@ -402,6 +403,18 @@ def top_readmitted_patients(
     return top_n(joined.select("patient_id", "patient_name", "readmissions"), order, n)
 
 
+def readmission_rate_by_class(encounters: DataFrame, days: int = 30) -> DataFrame:
+    """Per encounter class text (NULL is its own class): distinct encounters, those
+    that are readmissions within ``days`` of an earlier encounter's end (of any
+    class), and their percentage, to see which kinds of visit bring patients back."""
+    flags = readmission_flags(encounters, days)
+    return flags.groupBy("encounterclass").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_if("readmission").alias("readmissions"),
+        (F.count_if("readmission") * 100.0 / F.count(F.lit(1))).alias("pct"),
+    )
+
+
 def patient_encounter_history(encounters: DataFrame, days: int = 30) -> DataFrame:
     """Per patient: distinct encounters, first and last start, summed claims and readmissions."""
     flags = readmission_flags(encounters, days)
@@ -553,6 +566,10 @@ def patients_per_quarter_approx_job(spark, root):
     return patients_per_quarter(*_t(spark, root, "encounters"), approximate=True)
 
 
+def readmission_rate_by_class_job(spark, root):
+    return readmission_rate_by_class(*_t(spark, root, "encounters"))
+
+
 def readmitted_patients_job(spark, root):
     return readmitted_patients(*_t(spark, root, "encounters"))
 

@@ -140,7 +140,7 @@ FROM encounters WHERE {_ts('start_time')} IS NOT NULL AND patient IS NOT NULL GR
 
 _READMISSION_FLAGS = f"""
 WITH e AS (
-  SELECT DISTINCT id, patient, {_secs('start_time')} AS s, {_secs('stop_time')} AS t
+  SELECT DISTINCT id, patient, encounterclass, {_secs('start_time')} AS s, {_secs('stop_time')} AS t
   FROM encounters WHERE patient IS NOT NULL AND {_ts('start_time')} IS NOT NULL),
 w AS (
   SELECT *, max(t) OVER (PARTITION BY patient ORDER BY s, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
@@ -166,6 +166,15 @@ ORDER BY readmissions DESC, patient_id LIMIT 10
 """
 )
 
+READMISSION_RATE_BY_CLASS = (
+    _READMISSION_FLAGS
+    + """
+SELECT encounterclass, count(*) AS encounters, count(*) FILTER (WHERE readmission) AS readmissions,
+       count(*) FILTER (WHERE readmission) * 100.0 / count(*) AS pct
+FROM f GROUP BY encounterclass
+"""
+)
+
 PATIENT_ENCOUNTER_HISTORY = f"""
 WITH e AS (
   SELECT DISTINCT id, patient, {_secs('start_time')} AS s, {_secs('stop_time')} AS t, {_ts('start_time')} AS ts,

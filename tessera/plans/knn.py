@@ -214,6 +214,19 @@ def knn_classify_approximate(points: DataFrame, queries: DataFrame, dim: int = 6
     return complete.unionByName(exact)
 
 
+def knn_label_balance(points: DataFrame) -> DataFrame:
+    """Valid training points per label text and each label's percentage of all,
+    to check class skew before classifying."""
+    from pyspark.sql import Window
+
+    counts = points.groupBy("label").agg(F.count(F.lit(1)).alias("points"))
+    return counts.withColumn("pct", F.col("points") * 100.0 / F.sum("points").over(Window.partitionBy(F.lit(0))))
+
+
+def knn_label_balance_job(spark, root):
+    return knn_label_balance(_points(spark, root))
+
+
 def knn_classify_approximate_job(spark, root):
     return knn_classify_approximate(_points(spark, root), _queries(spark, root))
 

@@ -115,3 +115,9 @@ SELECT CAST(ks.k AS INTEGER) AS k, (SELECT count(*) FROM test) AS test_points, C
 FROM ks LEFT JOIN c ON ks.k = c.k
 """
 )
+
+KNN_LABEL_BALANCE = (
+    "WITH "
+    + _PARSED
+    + "SELECT label, count(*) AS points, count(*) * 100.0 / sum(count(*)) OVER () AS pct FROM points GROUP BY label"
+)

@@ -25,6 +25,7 @@ ORACLES = [
     ("readmitted_patients", S.READMITTED_PATIENTS, False),
     ("top_readmitted_patients", S.TOP_READMITTED_PATIENTS, True),
     ("patient_encounter_history", S.PATIENT_ENCOUNTER_HISTORY, False),
+    ("readmission_rate_by_class", S.READMISSION_RATE_BY_CLASS, False),
     ("payer_claims_per_year", S.PAYER_CLAIMS_PER_YEAR, False),
     ("organization_encounters_per_year", S.ORGANIZATION_ENCOUNTERS_PER_YEAR, False),
     ("procedure_cost_by_class", S.PROCEDURE_COST_BY_CLASS, False),

@@ -15,6 +15,7 @@ ORACLES = [
     ("knn_votes", S.KNN_VOTES, False),
     ("knn_classify", S.KNN_CLASSIFY, False),
     ("knn_classify_batch", S.KNN_CLASSIFY_BATCH, False),
+    ("knn_label_balance", S.KNN_LABEL_BALANCE, False),
 ]
 
 
