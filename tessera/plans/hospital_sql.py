@@ -246,3 +246,35 @@ SELECT encounterclass, count(*) AS n, quantile_cont(d, 0.25) AS q1, quantile_con
        quantile_cont(d, 0.75) AS q3
 FROM d WHERE d IS NOT NULL GROUP BY encounterclass
 """
+
+HOSPITAL_CATALOG_REGISTER = """
+SELECT 'payers' AS table_name, count(*) AS rows FROM payers
+UNION ALL SELECT 'organizations', count(*) FROM organizations
+UNION ALL SELECT 'patients', count(*) FROM patients
+UNION ALL SELECT 'encounters', count(*) FROM encounters
+UNION ALL SELECT 'procedures', count(*) FROM procedures
+"""
+
+
+def _ingest(table: str, column: str, pattern: str) -> str:
+    ok = f"coalesce(regexp_matches({column}, '{pattern}'), false)"
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows_in, count(*) FILTER (WHERE {ok}) AS rows_written, "
+        f"count(*) FILTER (WHERE NOT {ok}) AS rows_quarantined FROM {table}"
+    )
+
+
+HOSPITAL_PARQUET_INGEST = "\nUNION ALL\n".join(
+    [
+        _ingest("payers", "id", "^[0-9a-f]"),
+        _ingest("organizations", "id", "^[0-9a-f]"),
+        _ingest("patients", "id", "^[0-9a-f]"),
+        _ingest("encounters", "id", "^[0-9a-f]"),
+        _ingest("procedures", "start_time", "^[0-9]{4}-"),
+    ]
+)
+
+PROCEDURES_STREAM_CODE_COUNTS = f"""
+SELECT code, description, count(*) AS performed, sum({_nn('base_cost')}) AS total_base_cost
+FROM procedures GROUP BY code, description
+"""

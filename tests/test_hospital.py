@@ -32,6 +32,7 @@ ORACLES = [
     ("patient_counts_by_state", S.PATIENT_COUNTS_BY_STATE, False),
     ("hospital_orphan_references", S.HOSPITAL_ORPHAN_REFERENCES, False),
     ("encounter_duration_quartiles", S.ENCOUNTER_DURATION_QUARTILES, False),
+    ("hospital_catalog_register", S.HOSPITAL_CATALOG_REGISTER, False),
 ]
 
 
@@ -187,3 +188,11 @@ def test_approximate_quartiles_rank_error(spark, sf001):
             ranks = [i for i, x in enumerate(values) if x == v]
             # A returned value is a real duration, so its rank is whole: half a rank is the floor.
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9
+
+
+def test_ingest_counts_match_duckdb(spark, root, tmp_path):
+    from tessera.sources.ingest import ingest_hospital
+    from tessera.tables import HOSPITAL_TABLES, read_table
+
+    tables = {n: read_table(spark, root, n) for n in HOSPITAL_TABLES}
+    assert_same(rows_of(ingest_hospital(spark, tables, str(tmp_path))), duck(root, S.HOSPITAL_PARQUET_INGEST))
