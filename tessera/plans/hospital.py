@@ -629,8 +629,8 @@ def hospital_catalog_register_job(spark, root):
 
 
 def hospital_parquet_ingest_job(spark, root):
-    from tessera.session import shared_dir
+    from tessera.session import run_dir
     from tessera.sources.ingest import ingest_hospital
     from tessera.tables import HOSPITAL_TABLES, read_tables
 
-    return ingest_hospital(spark, read_tables(spark, root, HOSPITAL_TABLES), shared_dir(spark, "tessera", "hospital_ingest"))
+    return ingest_hospital(spark, read_tables(spark, root, HOSPITAL_TABLES), run_dir(spark, "hospital_ingest"))

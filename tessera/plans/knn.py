@@ -232,13 +232,13 @@ def knn_classify_approximate_job(spark, root):
 
 
 def knn_prediction_write_job(spark, root):
-    from tessera.session import shared_dir
+    from tessera.session import run_dir
 
     predictions = knn_classify_batch(_points(spark, root), _queries(spark, root))
-    return write_predictions(predictions, shared_dir(spark, "tessera", "knn_predictions"))
+    return write_predictions(predictions, run_dir(spark, "knn_predictions"))
 
 
 def knn_classify_distinct_job(spark, root):
-    from tessera.session import shared_dir
+    from tessera.session import run_dir
 
-    return classify_distinct_to_folder(_points(spark, root), DEFAULT_PARAMS, shared_dir(spark, "tessera", "knn_label"))
+    return classify_distinct_to_folder(_points(spark, root), DEFAULT_PARAMS, run_dir(spark, "knn_label"))

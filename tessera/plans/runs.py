@@ -489,9 +489,9 @@ def _stamp() -> str:
 
 
 def _out(spark: SparkSession, name: str) -> str:
-    from tessera.session import shared_dir
+    from tessera.session import run_dir
 
-    return shared_dir(spark, "tessera", name)
+    return run_dir(spark, name)
 
 
 def run_results_snapshot_csv_job(spark, root):

@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     root = root.rstrip("/")
     return "/".join([root, *parts]) if parts else root
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new output folder for one run of a job, under the shared directory.
+
+    Each run gets its own folder, so a job never replaces what an earlier run wrote."""
+    import uuid
+    from datetime import datetime, timezone
+
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return shared_dir(spark, "tessera", name, f"{stamp}-{uuid.uuid4().hex[:8]}")

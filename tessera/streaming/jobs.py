@@ -142,7 +142,7 @@ def readmissions_stream(
     by batch id, re-evaluates only the patients it touched over their whole
     stored history (with the skew-safe ``prior_max``), and writes those patients'
     readmission counts under the same batch id. A late encounter therefore both
-    gets judged and changes the judgement of later encounters, and replaying a
+    is evaluated and changes the evaluation of later encounters, and replaying a
     batch after a restart overwrites its own partitions instead of adding rows.
     ``readmission_totals`` reads the latest count of every patient."""
     spark.createDataFrame([], STORE_SCHEMA).write.mode("append").partitionBy("epoch").parquet(f"{state_dir}/encounters")

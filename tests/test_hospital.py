@@ -6,7 +6,7 @@ from tessera.plans import hospital_sql as S
 from tests.builders import encounter, rows
 from tests.compare import assert_same, duck, rows_of
 
-ORACLES = [
+DUCKDB_CHECKS = [
     ("encounter_class_summary", S.ENCOUNTER_CLASS_SUMMARY, False),
     ("longest_procedures", S.LONGEST_PROCEDURES, True),
     ("longest_procedures_guarded", S.LONGEST_PROCEDURES_GUARDED, True),
@@ -36,7 +36,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("name, sql, ordered", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name, sql, ordered", DUCKDB_CHECKS, ids=[o[0] for o in DUCKDB_CHECKS])
 def test_matches_duckdb(spark, root, name, sql, ordered):
     got = rows_of(getattr(H, f"{name}_job")(spark, root))
     assert_same(got, duck(root, sql), ordered)

@@ -6,7 +6,7 @@ from tessera.plans import knn_sql as S
 from tessera.sources.points import InvalidLineError, read_points, read_query_points, rejected_lines
 from tests.compare import assert_same, duck, rows_of
 
-ORACLES = [
+DUCKDB_CHECKS = [
     ("knn_points_load", S.KNN_POINTS_LOAD, False),
     ("knn_rejected_lines", S.KNN_REJECTED_LINES, False),
     ("knn_query_points_load", S.KNN_QUERY_POINTS_LOAD, False),
@@ -19,7 +19,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("name, sql, ordered", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name, sql, ordered", DUCKDB_CHECKS, ids=[o[0] for o in DUCKDB_CHECKS])
 def test_matches_duckdb(spark, root, name, sql, ordered):
     assert_same(rows_of(getattr(K, f"{name}_job")(spark, root)), duck(root, sql), ordered)
 

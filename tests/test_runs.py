@@ -4,10 +4,10 @@ from tessera.plans import runs as R
 from tessera.plans import runs_sql as S
 from tests.compare import assert_same, duck, rows_of
 
-ORACLES = [(n, getattr(S, n), n in ("RUN_FASTEST", "RUN_SLOWEST")) for n in dir(S) if n.isupper() and not n.startswith("_")]
+DUCKDB_CHECKS = [(n, getattr(S, n), n in ("RUN_FASTEST", "RUN_SLOWEST")) for n in dir(S) if n.isupper() and not n.startswith("_")]
 
 
-@pytest.mark.parametrize("name, sql, ordered", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("name, sql, ordered", DUCKDB_CHECKS, ids=[o[0] for o in DUCKDB_CHECKS])
 def test_matches_duckdb(spark, root, name, sql, ordered):
     assert_same(rows_of(getattr(R, f"{name.lower()}_job")(spark, root)), duck(root, sql), ordered)
 
