@@ -37,3 +37,13 @@ def records_from_name(name) -> Column:
     """The record count in a data file name: ``knn_6_1000.csv`` gives 1000."""
     stem = F.regexp_extract(col(name), r"_([^_]*)\.csv$", 1)
     return F.when(stem.rlike("^[0-9]+$"), stem.try_cast("bigint"))
+
+
+def count_label(n, style: str = "thousands") -> Column:
+    """Readable counts: ``50K`` (whole thousands) or ``50,000`` (grouped digits)."""
+    c = col(n)
+    if style == "thousands":
+        return F.when(c.isNotNull(), F.concat(F.floor(c / 1000).cast("string"), F.lit("K")))
+    if style == "grouped":
+        return F.format_number(c, 0)
+    raise ValueError(f"unknown style {style!r}")

@@ -19,3 +19,8 @@ def nan_to_null(c) -> Column:
 def is_decimal(c) -> Column:
     """True when the text is a plain decimal number; NULL is not."""
     return F.coalesce(col(c).rlike(DECIMAL_NUMBER), F.lit(False))
+
+
+def round_to(c, digits: int | None = 2) -> Column:
+    """Half-even rounding to ``digits`` places, as pandas rounds; ``None`` keeps the value."""
+    return col(c) if digits is None else F.bround(col(c), digits)

@@ -94,3 +94,15 @@ def test_decimal_guard(spark):
     got = [one(spark, is_decimal("v"), x) for x in ["1", "-2.5", ".5", "1e3", "n/a", "", " 1", None, "NaN"]]
     assert got == [True, True, True, True, False, False, False, False, False]
     assert spark.createDataFrame([(1.0,)], "v double").select(F.lit(1)).count() == 1
+
+
+def test_count_labels_and_rounding(spark):
+    from tessera.functions.labels import count_label
+    from tessera.functions.numbers import round_to
+
+    assert one(spark, count_label("v"), 50000, "v bigint") == "50K"
+    assert one(spark, count_label("v", "grouped"), 50000, "v bigint") == "50,000"
+    assert one(spark, round_to("v", 0), 2.5, "v double") == 2.0
+    assert one(spark, round_to("v", 0), 3.5, "v double") == 4.0
+    assert one(spark, round_to("v", 4), 0.00544615, "v double") == 0.0054
+    assert one(spark, round_to("v", None), 1.23456, "v double") == 1.23456
