@@ -63,10 +63,12 @@ def approximate_neighbours(
     width: float | None = None,
     width_factor: float = 0.7,
     seed: int = 17,
-    max_broadcast_queries: int = 200_000,
+    max_broadcast_queries: int = 20_000,
 ) -> DataFrame:
     """``query_id, k, point_id, label, distance, rank`` for each query's k nearest
-    candidates. ``width`` defaults to ``width_factor`` times the mean feature
+    candidates. The query side (one row per query and table) is broadcast only up
+    to ``max_broadcast_queries`` queries; beyond that the bucket join shuffles
+    and AQE splits skewed buckets. ``width`` defaults to ``width_factor`` times the mean feature
     standard deviation; with the defaults about 2% of points are compared per
     query and 99% of labels agree with exact classification on held-out points."""
     if width is None:
