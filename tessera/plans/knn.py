@@ -91,6 +91,14 @@ def knn_classify_batch(points: DataFrame, queries: DataFrame, dim: int = 6) -> D
     return majority_vote(neighbours, ["query_id"], "label")
 
 
+def knn_classify_batch_distinct(points: DataFrame, queries: DataFrame, dim: int = 6) -> DataFrame:
+    """The distinct-distance rule of ``knn_classify_distinct`` for every query with
+    its own k: a vote over its k smallest distinct distances, one label per
+    distance (that of the largest point_id there)."""
+    neighbours = nearest_neighbours(points, queries, dim, distinct=True)
+    return majority_vote(neighbours, ["query_id"], "label")
+
+
 def knn_holdout_accuracy(points: DataFrame, ks: tuple[int, ...] = (1, 3, 5, 7), every: int = 10, dim: int = 6) -> DataFrame:
     """Accuracy for each k when every ``every``-th point (point_id divisible by it)
     is held out and classified against all other points."""
@@ -176,6 +184,10 @@ def knn_classify_batch_job(spark, root):
     return knn_classify_batch(_points(spark, root), _queries(spark, root))
 
 
+def knn_classify_batch_distinct_job(spark, root):
+    return knn_classify_batch_distinct(_points(spark, root), _queries(spark, root))
+
+
 def knn_holdout_accuracy_job(spark, root):
     return knn_holdout_accuracy(_points(spark, root))
 

@@ -121,3 +121,13 @@ KNN_LABEL_BALANCE = (
     + _PARSED
     + "SELECT label, count(*) AS points, count(*) * 100.0 / sum(count(*)) OVER () AS pct FROM points GROUP BY label"
 )
+
+KNN_CLASSIFY_BATCH_DISTINCT = (
+    _BATCH.split("r AS (SELECT")[0]
+    + """r0 AS (SELECT query_id, k, distance, arg_max(label, point_id) AS label FROM pairs GROUP BY query_id, k, distance),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance) AS rn FROM r0),
+v AS (SELECT query_id, label, count(*) AS votes FROM r WHERE rn <= k GROUP BY query_id, label)
+SELECT query_id, label AS prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, label) AS w FROM v) WHERE w = 1
+"""
+)

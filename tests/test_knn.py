@@ -16,6 +16,7 @@ DUCKDB_CHECKS = [
     ("knn_classify", S.KNN_CLASSIFY, False),
     ("knn_classify_batch", S.KNN_CLASSIFY_BATCH, False),
     ("knn_label_balance", S.KNN_LABEL_BALANCE, False),
+    ("knn_classify_batch_distinct", S.KNN_CLASSIFY_BATCH_DISTINCT, False),
 ]
 
 
@@ -169,3 +170,31 @@ def test_approximate_agrees_with_exact_on_held_out_points(spark, sf001):
     assert approx.keys() == exact.keys()
     agree = sum(approx[q] == exact[q] for q in exact) / len(exact)
     assert agree >= 0.95
+
+
+def test_batch_distinct_equals_single_distinct(spark):
+    import os
+
+    from tessera.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pts = K._points(spark, root)
+    queries = read_query_points(read_table(spark, root, "query_lines"))
+    batch = dict(rows_of(K.knn_classify_batch_distinct(pts, queries)))
+    for q in queries.collect():
+        single = rows_of(K.knn_classify_distinct(pts, list(q["features"]), q["k"]))
+        assert batch[q["query_id"]] == single[0][0]
+
+
+def test_batch_distinct_with_many_ties(spark, sf001):
+    # Made-up coarse points: features rounded to whole numbers, so distances tie often.
+    pts = K._points(spark, sf001).select(
+        "point_id", F.transform("features", lambda x: F.floor(x).cast("double")).alias("features"), "label"
+    )
+    queries = spark.createDataFrame(
+        [(1, 3, [0.0] * 6), (2, 5, [1.0, -1.0, 0.0, 2.0, 0.0, 1.0]), (3, 1, [3.0, 3.0, 0.0, 0.0, 3.0, 0.0])],
+        "query_id long, k int, features array<double>",
+    )
+    batch = dict(rows_of(K.knn_classify_batch_distinct(pts, queries)))
+    for q in queries.collect():
+        assert batch[q["query_id"]] == rows_of(K.knn_classify_distinct(pts, list(q["features"]), q["k"]))[0][0]
