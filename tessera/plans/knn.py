@@ -193,11 +193,17 @@ def knn_holdout_accuracy_job(spark, root):
 
 
 def knn_points_load_job(spark, root):
-    return _points(spark, root)
+    from tessera.session import run_dir
+    from tessera.sources.points import load_points
+
+    return load_points(spread(read_table(spark, root, "training_lines")), run_dir(spark, "knn_rejected_points"))
 
 
 def knn_query_points_load_job(spark, root):
-    return _queries(spark, root)
+    from tessera.session import run_dir
+    from tessera.sources.points import load_query_points
+
+    return load_query_points(spread(read_table(spark, root, "query_lines")), run_dir(spark, "knn_rejected_queries"))
 
 
 def knn_rejected_lines_job(spark, root):

@@ -137,3 +137,19 @@ def parse_params(text: str, dim: int = DIM) -> tuple[int, list[float]]:
     if len(parts) < dim + 1:
         raise ValueError(f"parameter line needs K and {dim} numbers: {text!r}")
     return int(parts[0]), [float(p) for p in parts[1 : dim + 1]]
+
+
+def load_points(lines: DataFrame, quarantine_dir: str, strict: bool = False, dim: int = DIM) -> DataFrame:
+    """Valid points, after writing every rejected line with its reason to
+    ``quarantine_dir`` (Parquet, replacing what was there). Strict mode fails on
+    the first invalid line instead, before anything is written."""
+    points = read_points(lines, strict, dim)
+    rejected_lines(lines, dim).write.mode("overwrite").parquet(quarantine_dir)
+    return points
+
+
+def load_query_points(lines: DataFrame, quarantine_dir: str, dim: int = DIM) -> DataFrame:
+    """Valid query points, after writing the query lines that give none to
+    ``quarantine_dir`` (Parquet, replacing what was there)."""
+    rejected_query_lines(lines, dim).write.mode("overwrite").parquet(quarantine_dir)
+    return read_query_points(lines, dim)

@@ -198,3 +198,15 @@ def test_batch_distinct_with_many_ties(spark, sf001):
     batch = dict(rows_of(K.knn_classify_batch_distinct(pts, queries)))
     for q in queries.collect():
         assert batch[q["query_id"]] == rows_of(K.knn_classify_distinct(pts, list(q["features"]), q["k"]))[0][0]
+
+
+def test_loaders_write_quarantine(spark, tmp_path):
+    from tessera.sources.points import load_points, load_query_points
+
+    pts = load_points(lines_of(spark, TRAINING), str(tmp_path / "bad_points"))
+    assert pts.count() == 4
+    bad = sorted((r["line_id"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "bad_points")).collect())
+    assert bad == [(7, "bad_number"), (8, "bad_number"), (9, "bad_number"), (10, "missing_field")]
+    qs = spark.createDataFrame([(0, "3,1,2,3,4,5,6"), (1, "0,1,2,3,4,5,6")], "query_id long, line string")
+    assert [r["query_id"] for r in load_query_points(qs, str(tmp_path / "bad_queries")).collect()] == [0]
+    assert [r["query_id"] for r in spark.read.parquet(str(tmp_path / "bad_queries")).collect()] == [1]
