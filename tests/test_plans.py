@@ -40,3 +40,14 @@ def test_no_python_in_hospital_plans(spark, sf001):
 def test_pushed_filters_reach_the_scan(spark, sf001):
     text = plan(H.claims_for_year_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(start_time), StringStartsWith(start_time,2022)]" in text
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
+    from tessera.__main__ import jobs, main
+
+    assert {"costliest_procedures", "knn_classify", "run_speedup"} <= set(jobs())
+    assert main(["list"]) == 0
+    assert "readmitted_patients" in capsys.readouterr().out
+    out = str(tmp_path / "speedup")
+    assert main(["run_speedup", sf001, "--out", out, "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(out).count() == 1
