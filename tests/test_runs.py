@@ -68,3 +68,23 @@ def test_throughput_labels(spark):
     assert (got[2]["time_label"], got[2]["size_label"], got[2]["file_size"]) == ("1m 1.50s", "0B", 0)
     assert got[1]["records_per_sec"] == pytest.approx(1000 / 59.5)
     assert got[3]["records_per_sec"] is None and got[3]["mb_per_sec"] is None
+
+
+def test_performance_analysis_writes_tables_and_findings(spark, sf001, tmp_path):
+    import os
+
+    from tessera.tables import read_table
+
+    runs = read_table(spark, sf001, "runs")
+    findings = dict(rows_of(R.performance_analysis(runs, str(tmp_path), "20270110_120000")))
+    total, ok, failed = R.run_outcome_counts(runs).first()
+    assert (findings["total_tests"], findings["successful_tests"], findings["failed_tests"]) == (total, ok, failed)
+    speed = R.run_speedup(runs).first()
+    assert findings["speedup"] == pytest.approx(speed["speedup"])
+    for factor, range_sec, share in rows_of(R.run_factor_impact(runs)):
+        assert findings[f"range_sec_{factor}"] == pytest.approx(range_sec)
+        assert findings[f"share_pct_{factor}"] == pytest.approx(share)
+    for name in ("stats_by_reducers", "pivot", "fastest", "distribution"):
+        assert os.path.isdir(tmp_path / "analysis" / name)
+    assert os.path.isdir(tmp_path / "knn_results_20270110_120000.csv")
+    assert os.path.isdir(tmp_path / "knn_report_20270110_120000.json")
