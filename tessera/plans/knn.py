@@ -206,6 +206,12 @@ def knn_query_points_load_job(spark, root):
     return load_query_points(spread(read_table(spark, root, "query_lines")), run_dir(spark, "knn_rejected_queries"))
 
 
+def knn_rejected_query_lines_job(spark, root):
+    from tessera.sources.points import rejected_query_lines
+
+    return rejected_query_lines(read_table(spark, root, "query_lines"))
+
+
 def knn_rejected_lines_job(spark, root):
     from tessera.sources.points import rejected_lines
 

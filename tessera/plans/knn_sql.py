@@ -131,3 +131,10 @@ SELECT query_id, label AS prediction FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, label) AS w FROM v) WHERE w = 1
 """
 )
+
+KNN_REJECTED_QUERY_LINES = f"""
+WITH t AS (SELECT query_id, line, {_TOKENS} AS tok FROM query_lines)
+SELECT query_id, line FROM t
+WHERE NOT coalesce(len(tok) >= 7 AND regexp_full_match(tok[1], '[+-]?[0-9]+') AND TRY_CAST(tok[1] AS INTEGER) >= 1
+                   AND {_numbers_ok(2, 7)}, false)
+"""

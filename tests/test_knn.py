@@ -17,6 +17,7 @@ DUCKDB_CHECKS = [
     ("knn_classify_batch", S.KNN_CLASSIFY_BATCH, False),
     ("knn_label_balance", S.KNN_LABEL_BALANCE, False),
     ("knn_classify_batch_distinct", S.KNN_CLASSIFY_BATCH_DISTINCT, False),
+    ("knn_rejected_query_lines", S.KNN_REJECTED_QUERY_LINES, False),
 ]
 
 
@@ -210,3 +211,13 @@ def test_loaders_write_quarantine(spark, tmp_path):
     qs = spark.createDataFrame([(0, "3,1,2,3,4,5,6"), (1, "0,1,2,3,4,5,6")], "query_id long, line string")
     assert [r["query_id"] for r in load_query_points(qs, str(tmp_path / "bad_queries")).collect()] == [0]
     assert [r["query_id"] for r in spark.read.parquet(str(tmp_path / "bad_queries")).collect()] == [1]
+
+
+def test_rejected_query_lines(spark):
+    from tessera.sources.points import rejected_query_lines
+
+    qs = spark.createDataFrame(
+        [(0, "3,1,2,3,4,5,6"), (1, "0,1,2,3,4,5,6"), (2, "3,1,2,3,4,5"), (3, "x,1,2,3,4,5,6"), (4, "-2,1,2,3,4,5,6")],
+        "query_id long, line string",
+    )
+    assert sorted(r["query_id"] for r in rejected_query_lines(qs).collect()) == [1, 2, 3, 4]
