@@ -166,7 +166,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5) -
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min_by("keys", "doc_id").alias("keys"))
     )
-    entries = classes.select("node", F.explode("keys").alias("key"))
+    # dealt by key once: both the summary of the lists and the look-up in them use that
+    entries = classes.select("node", F.explode("keys").alias("key")).repartition("key")
     lists = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     met = entries.join(lists, "key").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(met)

@@ -73,8 +73,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", max_r
     return ftrl.fit(documents, rows, _features, (1 << BITS) + 1, alpha=0.5, l1=0.02, l2=0.01)
 
 
-def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``documents`` without ``text``, with ``score`` from 0 (poor) to 1 (good).
+def score(documents: DataFrame, weights: np.ndarray, keep_text: bool = False) -> DataFrame:
+    """``documents`` without ``text`` (unless ``keep_text``), with ``score`` from 0 (poor) to 1 (good).
 
     The score is the logistic function of the weights' sparse dot product with the
     n-grams of the whole text. A null text counts as empty; an empty text gets the score
@@ -91,7 +91,7 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
         return one
 
-    return per_text(documents, "score double", make)
+    return per_text(documents, "score double", make, keep_text)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

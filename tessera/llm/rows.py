@@ -13,16 +13,22 @@ from pyspark.sql.types import StructType
 from tessera.session import run_dir
 
 
-def per_text(rows: DataFrame, columns: str, make: Callable[[], Callable[[str], tuple]]) -> DataFrame:
-    """``rows`` without ``text``, with ``columns`` (a DDL list) worked out from each text.
+def per_text(
+    rows: DataFrame, columns: str, make: Callable[[], Callable[[str], tuple]], keep_text: bool = False
+) -> DataFrame:
+    """``rows`` with ``columns`` (a DDL list), worked out from each text, in place of ``text``.
 
+    With ``keep_text`` the text stays too, as the column before the new ones.
     ``make()`` runs once per task and gives a function from a text (null: empty) to one
     value per new column. Other columns pass through; those with a new column's name
     are replaced."""
     new = StructType.fromDDL(columns)
     rest = rows.drop("text", *new.names)
     types = [to_arrow_type(field.dataType) for field in new]
-    names = [*rest.columns, *new.names]
+    ordered = rows.select(*(rows[name] for name in [*rest.columns, "text"]))
+    kept = len(ordered.columns) if keep_text else len(rest.columns)
+    schema = StructType([*ordered.schema[:kept], *new])
+    names = schema.names
 
     def run(batches):
         work = make()
@@ -30,10 +36,9 @@ def per_text(rows: DataFrame, columns: str, make: Callable[[], Callable[[str], t
             found = [work(text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
             values = list(zip(*found, strict=True)) or [()] * len(types)
             added = [pa.array(value, kind) for value, kind in zip(values, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *added], names=names)
 
-    ordered = rows.select(*(rows[name] for name in [*rest.columns, "text"]))
-    return ordered.mapInArrow(run, StructType([*rest.schema, *new]))
+    return ordered.mapInArrow(run, schema)
 
 
 def in_fold(folds: int, fold: int):

@@ -154,8 +154,8 @@ def train(
     return ftrl.fit(documents, rows, reader, size, alpha=1.0, l1=1.0, l2=0.05, additive=True, shards=1, passes=5)
 
 
-def score(documents: DataFrame, weights: np.ndarray, costs: np.ndarray) -> DataFrame:
-    """``documents`` without ``text``, with ``score`` from 0 (clean) to 1 (toxic).
+def score(documents: DataFrame, weights: np.ndarray, costs: np.ndarray, keep_text: bool = False) -> DataFrame:
+    """``documents`` without ``text`` (unless ``keep_text``), with ``score`` from 0 (clean) to 1 (toxic).
 
     Every distinct word of the whole text counts once, so that long texts are not
     diluted. A null text counts as empty; an empty text gets the score of the constant
@@ -173,7 +173,7 @@ def score(documents: DataFrame, weights: np.ndarray, costs: np.ndarray) -> DataF
 
         return one
 
-    return per_text(documents, "score double", make)
+    return per_text(documents, "score double", make, keep_text)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
