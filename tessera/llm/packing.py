@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tessera.llm.bpe import byte_letters
 from tessera.llm.rows import stored
-from tessera.llm.words import Memo
 
-#: White space and what follows it, up to the next white space: byte-level BPE never
-#: merges across the start of such a stretch, so each can be tokenized by itself.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-find_stretches = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+#: How byte-level vocabularies of this kind split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -91,6 +89,16 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES, strict=True)], names=_NAMES)
 
 
+def byte_bpe(definition: str) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level BPE file whose ids follow the order of its merges."""
+    parsed = json.loads(definition)
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    vocabulary = parsed["model"]["vocab"].items()
+    ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in vocabulary if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 def pack(
     documents: DataFrame,
     tokenizer: str,
@@ -118,21 +126,13 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def first(batches):
-        bpe = Tokenizer.from_str(definition.value)
-        bpe.no_padding()
-        bpe.no_truncation()
-
-        def encode(stretch: str) -> bytes:
-            ids = bpe.encode(stretch, add_special_tokens=False).ids
-            return b"".join(number.to_bytes(4, "little") for number in ids)
-
-        encoded = Memo(encode)
+        bpe = byte_bpe(definition.value)
         packer = Windows(TaskContext.get().partitionId(), length, windows, keep_ids)
 
         def rows():
             for batch in batches:
                 for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                    ids = b"".join([*map(encoded.__getitem__, find_stretches(text or "")), end])
+                    ids = bpe.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     yield from packer.place(doc_id, 0, len(ids) // 4, memoryview(ids))
             yield from packer.rest()
 
