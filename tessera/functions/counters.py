@@ -9,8 +9,8 @@ from tessera.functions._cols import col
 
 
 def first_counter(log, name: str) -> Column:
-    """Digits right after the first ``<name>=`` in the log; 0 when absent."""
-    digits = F.regexp_extract(col(log), _quote(name) + r"=(\d+)", 1)
+    """Digits right after the first ``<name>=`` in the log; 0 when it or they are absent."""
+    digits = F.regexp_extract(col(log), _quote(name) + r"=(\d*)", 1)
     return F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 

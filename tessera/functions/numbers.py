@@ -12,8 +12,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def nan_to_null(c) -> Column:
-    """NaN becomes NULL, so averages and sums skip it as pandas does."""
-    return F.nanvl(col(c), F.lit(None).cast("double"))
+    """NaN, and text that is no number, becomes NULL, so averages and sums skip it as pandas does."""
+    return F.nanvl(col(c).try_cast("double"), F.lit(None).cast("double"))
 
 
 def is_decimal(c) -> Column:

@@ -28,5 +28,5 @@ def clean_timestamp_text(c) -> Column:
 
 
 def first_line(c) -> Column:
-    """Text before the first line break, trimmed; NULL stays NULL."""
-    return F.trim(F.split_part(col(c), F.lit("\n"), F.lit(1)))
+    """Text before the first line break of any kind, without white space around it; NULL stays NULL."""
+    return F.regexp_replace(F.split(col(c), r"[\r\n]", 2)[0], r"^\s+|\s+$", "")

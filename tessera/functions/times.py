@@ -16,13 +16,14 @@ from tessera.functions._cols import col
 
 # Seconds are optional; the trailing Z is read as the UTC offset.
 ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss]X"
+ISO_UTC_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?Z\z"
 SECONDS_PER_DAY = 86400
 
 
 def parse_utc(c) -> Column:
-    """Timestamp for well-formed text ending in ``Z``; NULL for anything else."""
+    """Timestamp for text of one of the two exact forms; NULL for anything else."""
     c = col(c)
-    return F.when(c.endswith("Z"), F.try_to_timestamp(c, F.lit(ISO_UTC_PATTERN)))
+    return F.when(c.rlike(ISO_UTC_SHAPE), F.try_to_timestamp(c, F.lit(ISO_UTC_PATTERN)))
 
 
 def epoch_seconds(c) -> Column:

@@ -112,23 +112,26 @@ def rejected_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
+def _valid_query(dim: int) -> Column:
+    """Whether a line gives a query point: the pattern holds and K fits an int."""
+    fits = token(tokens("line"), 0).try_cast("int").isNotNull()
+    return F.coalesce(F.col("line").rlike(valid_query_pattern(dim)), F.lit(False)) & fits
+
+
 def read_query_points(lines: DataFrame, dim: int = DIM) -> DataFrame:
     """Valid query lines as ``query_id``, ``k`` (at least 1) and ``features``."""
-    ok = F.coalesce(F.col("line").rlike(valid_query_pattern(dim)), F.lit(False))
     tok = F.col("__tok")
     parsed = F.struct(token(tok, 0).try_cast("int").alias("k"), _as_doubles(tok, 1, dim).alias("features"))
     return (
-        lines.where(ok)
+        lines.where(_valid_query(dim))
         .select("query_id", tokens("line").alias("__tok"))
         .select("query_id", _parsed_once(parsed))
-        .where(F.col("k").isNotNull())
     )
 
 
 def rejected_query_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
-    """Query lines that give no query point (K below 1, too few or bad numbers)."""
-    ok = F.coalesce(F.col("line").rlike(valid_query_pattern(dim)), F.lit(False))
-    return lines.where(~ok).select("query_id", "line")
+    """Query lines that give no query point (K below 1 or beyond an int, too few or bad numbers)."""
+    return lines.where(~_valid_query(dim)).select("query_id", "line")
 
 
 def parse_params(text: str, dim: int = DIM) -> tuple[int, list[float]]:

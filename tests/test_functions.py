@@ -29,6 +29,8 @@ def one(spark, col, value, schema="v string"):
         ("N/A", False),
         ("2019/03/01 10:00", False),
         ("2022-03-13T01:30:00Z ", False),
+        ("2022-03-13t01:30:00Z", False),
+        ("2022-03-13T01:30:00Z\n", False),
         (None, False),
     ],
 )
@@ -67,6 +69,8 @@ def test_records_from_name(spark, name, n):
 
 def test_first_line(spark):
     assert one(spark, first_line("v"), "  boom here \nat x\n") == "boom here"
+    assert one(spark, first_line("v"), "\tboom\r\nat x") == "boom"
+    assert one(spark, first_line("v"), "\nat x") == ""
     assert one(spark, first_line("v"), None) is None
 
 
@@ -83,6 +87,16 @@ def test_counters(spark):
     assert tuple(row) == (12, 0, 3, 7, 0)
 
 
+def test_only_the_first_occurrence_counts(spark):
+    assert one(spark, first_counter("v", "Bytes Read"), "Bytes Read=?\nBytes Read=7\n") == 0
+
+
+def test_text_that_is_no_number_is_missing(spark):
+    from tessera.functions import nan_to_null
+
+    assert [one(spark, nan_to_null("v"), text) for text in ["1.5", "n/a", "NaN", "", None]] == [1.5, None, None, None, None]
+
+
 def test_last_line_without_digits_is_zero(spark):
     log = "Total time spent by all maps=5\nTotal time spent by all maps=oops\n"
     assert one(spark, last_line_counter("v", "Total time spent by all maps"), log) == 0

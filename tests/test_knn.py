@@ -221,3 +221,12 @@ def test_rejected_query_lines(spark):
         "query_id long, line string",
     )
     assert sorted(r["query_id"] for r in rejected_query_lines(qs).collect()) == [1, 2, 3, 4]
+
+
+def test_k_beyond_an_int_is_rejected(spark):
+    from tessera.sources.points import rejected_query_lines
+
+    lines = [(1, "2147483647,1,2,3,4,5,6"), (2, "2147483648,1,2,3,4,5,6"), (3, None)]
+    queries = spark.createDataFrame(lines, "query_id int, line string")
+    assert [row.query_id for row in read_query_points(queries).collect()] == [1]
+    assert [row.query_id for row in rejected_query_lines(queries).collect()] == [2, 3]
