@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -30,70 +31,75 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encodes words with a tokenizer file that lower-cases, drops white space and marks word ends.
 
-    White space never takes part in a merge, so texts are encoded word by word."""
+    White space never takes part in a merge, so texts are encoded word by word. Most new words
+    are known ones with other case or punctuation, so what is remembered are their parts."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         model = parsed["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self.letters = byte_letters()
-        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self.ids = self.ids | special
-        self.special = set(special)
-        self.tokens = {number: token for token, number in self.ids.items()}
-        self.split_special = regex.compile(f"({'|'.join(map(regex.escape, special)) or '(?!)'})").split
+        vocabulary: dict[str, int] = model["vocab"]
+        end = model["end_of_word_suffix"] or ""
+        pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [vocabulary[left + right] for left, right in pairs]
+        self.letters = [vocabulary[letter] for letter in byte_letters()]
+        self.last_letters = [vocabulary[letter + end] for letter in byte_letters()]
+        self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self.tokens = {number: token for token, number in (vocabulary | self.special).items()}
+        self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special)) or '(?!)'})").split
         steps = parsed["pre_tokenizer"]["pretokenizers"]
         self.find_parts = regex.compile(next(x["pattern"]["Regex"] for x in steps if x["type"] == "Split")).findall
-        self.encoded = Memo(self._encode_word)
+        self.encoded = Memo(self._encode_part)
 
     def encode(self, text: str) -> list[int]:
-        return [number for word in find_words(text) for number in self.encoded[word]]
+        return [number for word in find_words(text) for number in self.encode_word(word)]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' own strings, a space between them, as the file names no decoder."""
-        return " ".join(self.tokens[number] for number in ids)
+        return " ".join([self.tokens[number] for number in ids])
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> list[int]:
         found: list[int] = []
         for piece in self.split_special(word):
             if piece in self.special:
-                found.append(self.ids[piece])
-            elif piece:
-                plain = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
+                found.append(self.special[piece])
+            else:
+                # letter by letter, a capital sigma has only one small form, also at a word's end
+                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
                 for part in self.find_parts(plain):
-                    found += (self.ids[token] for token in self.merge([self.letters[b] for b in part.encode()]))
-        return tuple(found)
+                    found += self.encoded[part]
+        return found
+
+    def _encode_part(self, part: str) -> tuple[int, ...]:
+        *letters, last = part.encode()
+        return tuple(self.merge([*map(self.letters.__getitem__, letters), self.last_letters[last]]))
 
-    def merge(self, parts: list[str]) -> list[str]:
+    def merge(self, parts: list[int]) -> list[int]:
         """Merges neighbouring parts, always the leftmost pair of the lowest rank."""
-        parts = [*parts[:-1], parts[-1] + self.end]
         if len(parts) > SHORT:
             return self._merge_long(parts)
         rank = self.ranks.get
         ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < _NEVER:
             at = ranks.index(least)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
+            parts[at] = whole = self.merged[least]
+            del parts[at + 1], ranks[at]
             if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), _NEVER)
+                ranks[at] = rank((whole, parts[at + 1]), _NEVER)
             if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), _NEVER)
+                ranks[at - 1] = rank((parts[at - 1], whole), _NEVER)
         return parts
 
-    def _merge_long(self, parts: list[str]) -> list[str]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same for long words: deleted boundaries stay in place as links, so that a
         merge moves nothing, and the scan for the minimum runs in NumPy."""
         count, rank = len(parts), self.ranks.get
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         ranks = np.array([rank(pair, _NEVER) for pair in zip(parts, parts[1:])] + [_NEVER])
-        while ranks[at := int(ranks.argmin())] < _NEVER:
+        while (least := ranks[at := int(ranks.argmin())]) < _NEVER:
             gone = after[at]
-            parts[at] += parts[gone]
-            parts[gone], ranks[gone] = "", _NEVER
+            parts[at] = self.merged[least]
+            parts[gone], ranks[gone] = -1, _NEVER
             after[at] = after[gone]
             if after[at] < count:
                 before[after[at]] = at
@@ -102,7 +108,7 @@ class WordBpe:
                 ranks[at] = _NEVER
             if at:
                 ranks[before[at]] = rank((parts[before[at]], parts[at]), _NEVER)
-        return [part for part in parts if part]
+        return [part for part in parts if part >= 0]
 
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -126,13 +132,7 @@ def digests(documents: DataFrame, tokenizer: str) -> DataFrame:
     shared = _shared(documents, tokenizer)
 
     def make():
-        bpe = WordBpe(shared.value)
-
-        def both(word: str) -> tuple[int, str, str] | None:
-            ids = bpe.encode(word)
-            return (len(ids), " ".join(map(str, ids)), bpe.decode(ids)) if ids else None
-
-        known = Memo(both)
+        known = _word_digests(shared.value)
 
         def digest(text: str) -> tuple[int, str, str]:
             words = [found for found in map(known.__getitem__, find_words(text)) if found]
@@ -144,6 +144,19 @@ def digests(documents: DataFrame, tokenizer: str) -> DataFrame:
     return per_text(documents, "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
 
 
+@lru_cache(maxsize=1)
+def _word_digests(definition: str) -> Memo:
+    """A word's token count, ids and decoded tokens. They outlive a task, as Spark gives a
+    Python process one task after another."""
+    bpe = WordBpe(definition)
+
+    def both(word: str) -> tuple[int, str, str] | None:
+        ids = bpe.encode_word(word)
+        return (len(ids), " ".join(map(str, ids)), bpe.decode(ids)) if ids else None
+
+    return Memo(both)
+
+
 def _shared(documents: DataFrame, tokenizer: str):
     with open(tokenizer, encoding="utf-8") as file:
         return documents.sparkSession.sparkContext.broadcast(file.read())
