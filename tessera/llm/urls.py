@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import per_text
+from tessera.llm.rows import per_text, stored
 from tessera.llm.words import Memo
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,7 +48,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def word_counts(texts: Column, rows: DataFrame) -> DataFrame:
     """``word, n`` for the lower-case words that make up at least a set share of all texts."""
     words = rows.select(F.explode(F.split(F.lower(texts), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")), "page-words")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= LEAST_SHARE * total)
 
@@ -114,6 +114,7 @@ def judge(pages: DataFrame, words: dict[str, int], rules: dict[str, str] = RULES
     lessons = per_text(ruled.where("known is not null").select("known", "text"), "tokens array<string>", split)
     tokens = lessons.select("known", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(*(F.count_if(F.col("known") == v).alias(v) for v in (ALLOW, BLOCK)))
+    counts = stored(counts, "url-tokens")
     totals = counts.agg(F.sum(ALLOW), F.sum(BLOCK), F.count("*")).first()
     allowed, blocked, distinct = (value or 0 for value in totals)
     common = counts.where(F.col(ALLOW) + F.col(BLOCK) >= LEAST_SHARE * (allowed + blocked)).toPandas()
