@@ -3,7 +3,7 @@
 from tessera.operators.joins import lookup
 from tessera.operators.quantiles import interpolated_quartiles
 from tessera.operators.running import prior_max
-from tessera.operators.topn import top_n, top_n_through
+from tessera.operators.topn import top_n
 from tessera.operators.vote import majority_vote
 
-__all__ = ["interpolated_quartiles", "lookup", "majority_vote", "prior_max", "top_n", "top_n_through"]
+__all__ = ["interpolated_quartiles", "lookup", "majority_vote", "prior_max", "top_n"]

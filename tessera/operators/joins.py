@@ -6,24 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, max_left_rows: int | None = None) -> DataFrame:
-    """Left outer join of ``left`` to ``right`` on ``left_key == right_key``.
+def lookup(few: DataFrame, table: DataFrame, few_key: str, table_key: str) -> DataFrame:
+    """Left outer join of ``few`` rows, such as the result of a top-n, to a ``table`` of any size.
 
-    A left outer join can only broadcast its right side, so looking a handful of
-    rows up in a large table would otherwise shuffle the whole table. When the
-    caller bounds ``left`` (for instance it is the result of a limit), up to
-    ``max_left_rows`` rows are fetched once; their distinct keys become an ``IN``
-    filter that the scan of ``right`` can push down, and the fetched rows are
-    joined locally, so ``left`` is computed once and ``right`` is never shuffled
-    whole. If ``left`` turns out larger than the bound, or no bound is given, a
-    plain join lets Spark and AQE choose the strategy.
-    """
-    if max_left_rows is not None:
-        rows = left.limit(max_left_rows + 1).collect()
-        if len(rows) <= max_left_rows:
-            spark = left.sparkSession
-            fetched = spark.createDataFrame(rows, left.schema)
-            keys = sorted({r[left_key] for r in rows if r[left_key] is not None})
-            matched = right.where(F.col(right_key).isin(keys)) if keys else right.where(F.lit(False))
-            return fetched.join(matched, fetched[left_key] == matched[right_key], "left")
-    return left.join(right, left[left_key] == right[right_key], "left")
+    A left outer join can only broadcast its right side, so it would shuffle the whole table.
+    Instead the few rows are fetched, and their keys become an ``IN`` filter that the scan
+    of the table can push down."""
+    rows = few.collect()
+    fetched = few.sparkSession.createDataFrame(rows, few.schema)
+    keys = sorted({row[few_key] for row in rows if row[few_key] is not None})
+    matched = table.where(F.col(table_key).isin(keys))
+    return fetched.join(matched, fetched[few_key] == matched[table_key], "left")

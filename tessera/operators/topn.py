@@ -2,51 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First n rows in a total order. Planned as TakeOrderedAndProject: each task keeps
     its own n best rows and only those are merged, so nothing is globally sorted."""
     return df.orderBy(*order).limit(n)
-
-
-def top_n_through(
-    fact: DataFrame,
-    score: str,
-    n: int,
-    build: Callable[[DataFrame, bool], DataFrame],
-    order: Sequence[Column],
-    probe: int = 256,
-    rounds: int = 3,
-) -> DataFrame:
-    """Top n rows of ``build(fact)`` when ``order`` starts with ``score`` descending.
-
-    ``build`` maps fact rows to output rows one by one (for example an inner join
-    that may drop or repeat a fact row) and carries ``score`` through unchanged.
-    Instead of joining the whole fact table, the operator fetches the m best fact
-    rows with a per-task top-m (one scan), keeps those scoring strictly above the
-    m-th score ``cut`` (every such row of the table is among them; fewer than m,
-    so broadcasting them is safe), and builds those.
-    If at least n output rows survive, no excluded row can rank among the first n,
-    so the answer is exact. Otherwise m grows, and after ``rounds`` tries the whole
-    table is built with ordinary joins. ``build`` receives ``small=True`` when its
-    input is one of these bounded candidate sets.
-    """
-    m = max(probe, 4 * n)
-    spark = fact.sparkSession
-    scored = fact.where(F.col(score).isNotNull())
-    for _ in range(rounds):
-        head = scored.orderBy(F.desc(score)).limit(m).collect()
-        if len(head) < m:
-            break  # fewer than m scored rows in all: nothing to prune
-        cut = head[-1][score]
-        above = [r for r in head if r[score] > cut]
-        built = build(spark.createDataFrame(above, fact.schema), True)
-        if built.limit(n).count() >= n:
-            return built.orderBy(*order).limit(n)
-        m *= 16
-    return build(fact, False).orderBy(*order).limit(n)

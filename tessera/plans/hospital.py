@@ -26,14 +26,10 @@ from tessera.functions import (
     utc_year,
 )
 from tessera.functions.text import HEX_ID, YEAR_PREFIX
-from tessera.operators import lookup, prior_max, top_n, top_n_through
+from tessera.operators import lookup, prior_max, top_n
 from tessera.tables import read_table
 
 
-# Rows fetched to the driver at most when looking up names for a bounded candidate set.
-LOOKUP_ROWS = 200_000
-
-
 def _asc(*names: str) -> list[Column]:
     return [F.asc_nulls_last(n) for n in names]
 
@@ -106,7 +102,7 @@ def longest_procedures(procedures: DataFrame, patients: DataFrame, n: int = 5, g
         name_cols = ["patient_name"]
     proc_order = [F.desc_nulls_last("duration_sec"), *_asc("patient_id", "encounter_id", "start_time", "stop_time")]
     best = top_n(procs, proc_order, n)
-    joined = lookup(best, names, "patient_id", "id", max_left_rows=n)
+    joined = lookup(best, names, "patient_id", "id")
     if guarded:
         cols = ["patient_id", "first", "last", "encounter_id", "start_time", "stop_time", "duration_sec"]
     else:
@@ -125,7 +121,6 @@ def costliest_procedures(
     patients: DataFrame,
     n: int = 5,
     guarded: bool = False,
-    prune: bool = True,
 ) -> DataFrame:
     """The n costliest procedures whose encounter exists, with payer and patient.
 
@@ -134,11 +129,9 @@ def costliest_procedures(
     encounter, the patient from the procedure's own patient column. NaN costs
     count as NULL and sort last.
 
-    The inner join can drop rows, so the top n cannot simply be taken first.
-    ``top_n_through`` joins only the procedures above a cost cut-off found by a
-    per-task top-m, checks that n rows survive, and falls back to the full joins
-    otherwise: the big tables are scanned but never shuffled in the common case.
-    ``prune=False`` always runs the full joins.
+    The inner join can drop procedures, so it comes before the top n; only the columns that
+    rank a row pass through it. Patient names rank last and their join drops nothing, so
+    they are looked up for the n best rows alone.
     """
     if guarded:
         procedures = guard_starts(procedures)
@@ -159,17 +152,12 @@ def costliest_procedures(
         people = patients.select(F.col("id").alias("person_id"), full_name("first", "last").alias("patient_name"))
         name_cols = ["patient_name"]
 
-    def build(rows: DataFrame, small: bool) -> DataFrame:
-        if small:  # rows is a candidate set of proven size: broadcast it, stream encounters
-            joined = F.broadcast(rows).join(enc, F.col("encounter_id") == F.col("enc_id"), "inner")
-        else:
-            joined = rows.join(enc, F.col("encounter_id") == F.col("enc_id"), "inner")
-        with_payer = joined.join(payer_names, F.col("enc_payer") == F.col("payer_key"), "left")
-        with_person = lookup(with_payer, people, "patient_id", "person_id", max_left_rows=LOOKUP_ROWS if small else None)
-        return with_person.select("procedure_cost", "patient_id", "encounter_id", "payer_name", *name_cols)
-
-    order = [F.desc_nulls_last("procedure_cost"), *_asc("patient_id", "encounter_id", "payer_name", *name_cols)]
-    best = top_n_through(fact, "procedure_cost", n, build, order, rounds=3 if prune else 0)
+    joined = fact.join(enc, F.col("encounter_id") == F.col("enc_id")).join(
+        payer_names, F.col("enc_payer") == F.col("payer_key"), "left"
+    )
+    order = [F.desc_nulls_last("procedure_cost"), *_asc("patient_id", "encounter_id", "payer_name")]
+    ranked = top_n(joined.select("procedure_cost", "patient_id", "encounter_id", "payer_name"), order, n)
+    best = top_n(lookup(ranked, people, "patient_id", "person_id"), [*order, *_asc(*name_cols)], n)
     if guarded:
         return best.select("procedure_cost", "patient_id", "first", "last", "payer_name", "encounter_id")
     return best.select("patient_id", "patient_name", "encounter_id", "payer_name", "procedure_cost")
@@ -399,7 +387,7 @@ def top_readmitted_patients(
     order = [F.desc("readmissions"), F.asc("patient_id")]
     best = top_n(counts, order, n)
     names = patients.dropDuplicates(["id"]).select(F.col("id"), full_name("first", "last").alias("patient_name"))
-    joined = lookup(best, names, "patient_id", "id", max_left_rows=n)
+    joined = lookup(best, names, "patient_id", "id")
     return top_n(joined.select("patient_id", "patient_name", "readmissions"), order, n)
 
 

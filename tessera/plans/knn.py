@@ -3,7 +3,7 @@
 Points come from raw training lines (see ``tessera.sources.points``); distances
 are squared Euclidean, ties in distance go to the smaller point_id, and a vote
 tie goes to the smallest label by code point. One query uses Spark's per-task
-top-n; many queries use the block operator in ``tessera.operators.nearest``.
+top-n; many queries use the partitioned join in ``tessera.operators.nearest``.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.distance import squared_distance
 from tessera.operators import majority_vote, top_n
-from tessera.operators.nearest import nearest_neighbours
+from tessera.operators.nearest import nearest_candidates, nearest_neighbours
 from tessera.sources.points import parse_params, read_points, read_query_points
-from tessera.tables import read_table, spread
+from tessera.tables import read_table, stored
 
 DEFAULT_QUERY = [0.5, -1.2, 0.3, 0.1, 0.8, -0.5]
 DEFAULT_K = 3
@@ -50,36 +50,14 @@ def knn_classify(points: DataFrame, query: list[float] = DEFAULT_QUERY, k: int =
     return majority_vote(knn_neighbors(points, query, k), [], "label").where(F.col("prediction").isNotNull())
 
 
-def knn_classify_distinct(
-    points: DataFrame, query: list[float] = DEFAULT_QUERY, k: int = DEFAULT_K, probe: int = 256, rounds: int = 3
-) -> DataFrame:
+def knn_classify_distinct(points: DataFrame, query: list[float] = DEFAULT_QUERY, k: int = DEFAULT_K) -> DataFrame:
     """Vote over the k smallest distinct distances, one label per distance: that of
     the point with the largest point_id at that distance (a later line overwrites
     an earlier one). Equals ``knn_classify`` when no distances tie.
 
-    The m nearest rows are fetched with one per-task top-m scan. Every row closer
-    than the m-th distance is among them, so once they hold more than k distinct
-    distances the k smallest distinct distances and all their rows are known, and
-    the vote runs on those fewer than m rows. Heavily tied data grows m and finally
-    groups all rows by distance, which partial aggregation keeps cheap."""
+    Each task hands on its own k smallest distinct distances only."""
     _check_k(k)
-    dist = knn_distances(points, query)
-    spark = points.sparkSession
-    m = max(probe, 8 * k)
-    candidates = None
-    for _ in range(rounds):
-        head = dist.orderBy("distance", "point_id").limit(m).collect()
-        distances = [r["distance"] for r in head]
-        if len(head) < m:
-            candidates = spark.createDataFrame(head, dist.schema)
-            break
-        cut = distances[-1]
-        if len({d for d in distances if d < cut}) >= k:
-            candidates = spark.createDataFrame([r for r in head if r["distance"] < cut], dist.schema)
-            break
-        m *= 16
-    if candidates is None:
-        candidates = dist
+    candidates = nearest_candidates(points, query, k, distinct=True)
     kept = candidates.groupBy("distance").agg(F.max_by("label", "point_id").alias("label"))
     nearest = top_n(kept, [F.asc("distance")], k)
     return majority_vote(nearest, [], "label").where(F.col("prediction").isNotNull())
@@ -157,11 +135,11 @@ def read_params_line(spark: SparkSession, path: str) -> str:
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return read_points(spread(read_table(spark, root, "training_lines")))
+    return read_points(read_table(spark, root, "training_lines"))
 
 
 def _queries(spark: SparkSession, root: str) -> DataFrame:
-    return read_query_points(spread(read_table(spark, root, "query_lines")))
+    return read_query_points(read_table(spark, root, "query_lines"))
 
 
 def knn_distances_job(spark, root):
@@ -196,14 +174,14 @@ def knn_points_load_job(spark, root):
     from tessera.session import run_dir
     from tessera.sources.points import load_points
 
-    return load_points(spread(read_table(spark, root, "training_lines")), run_dir(spark, "knn_rejected_points"))
+    return load_points(read_table(spark, root, "training_lines"), run_dir(spark, "knn_rejected_points"))
 
 
 def knn_query_points_load_job(spark, root):
     from tessera.session import run_dir
     from tessera.sources.points import load_query_points
 
-    return load_query_points(spread(read_table(spark, root, "query_lines")), run_dir(spark, "knn_rejected_queries"))
+    return load_query_points(read_table(spark, root, "query_lines"), run_dir(spark, "knn_rejected_queries"))
 
 
 def knn_rejected_query_lines_job(spark, root):
@@ -215,19 +193,16 @@ def knn_rejected_query_lines_job(spark, root):
 def knn_rejected_lines_job(spark, root):
     from tessera.sources.points import rejected_lines
 
-    return rejected_lines(spread(read_table(spark, root, "training_lines")))
+    return rejected_lines(read_table(spark, root, "training_lines"))
 
 
 def knn_classify_approximate(points: DataFrame, queries: DataFrame, dim: int = 6, **lsh) -> DataFrame:
     """A label for every query from approximate neighbours: only points sharing a
     random-projection bucket with the query are compared. Queries with fewer than
     k candidates are classified exactly instead, so every valid query gets a label."""
-    from pyspark import StorageLevel
-
     from tessera.operators.lsh import approximate_neighbours
 
-    # k rows per query, read three times below: kept rather than recomputed.
-    near = approximate_neighbours(points, queries, dim, **lsh).persist(StorageLevel.MEMORY_AND_DISK)
+    near = stored(approximate_neighbours(points, queries, dim, **lsh), "approximate-neighbours")
     voted = majority_vote(near, ["query_id"], "label")
     found = near.groupBy("query_id").agg(F.max("rank").alias("found"))
     short = queries.join(found, "query_id", "left").where(F.coalesce("found", F.lit(0)) < F.col("k")).select(

@@ -142,14 +142,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a == b
 
 
-def test_costliest_fallback_path_matches(spark, sf001):
-    from tessera.tables import read_table
-
-    t = [read_table(spark, sf001, n) for n in ("procedures", "encounters", "payers", "patients")]
-    for guarded in (False, True):
-        fast = rows_of(H.costliest_procedures(*t, guarded=guarded))
-        full = rows_of(H.costliest_procedures(*t, guarded=guarded, prune=False))
-        assert fast == full
+def test_costliest_procedures_by_hand(spark):
+    procedures = spark.createDataFrame(
+        [("p1", "e1", 10.0), ("p2", "lost", 99.0), ("p2", "e2", 10.0), ("p3", "e2", float("nan")), ("gone", "e3", 50.0), (None, "e3", 7.0)],
+        "patient string, encounter string, base_cost double",
+    )
+    encounters = spark.createDataFrame([("e1", "y"), ("e1", "y"), ("e2", None), ("e3", "y")], "id string, payer string")
+    payers = spark.createDataFrame([("y", "Yes Care")], "id string, name string")
+    patients = spark.createDataFrame(
+        [("p1", "Ann", "Ash"), ("p2", "Bo", "Birch"), ("p2", "Al", "Birch"), ("p3", "Cy", "Cedar")], "id string, first string, last string"
+    )
+    found = rows_of(H.costliest_procedures(procedures, encounters, payers, patients, n=10))
+    assert found == [
+        ("gone", None, "e3", "Yes Care", 50.0),
+        ("p1", "Ann Ash", "e1", "Yes Care", 10.0),
+        ("p1", "Ann Ash", "e1", "Yes Care", 10.0),
+        ("p2", "Al Birch", "e2", None, 10.0),
+        ("p2", "Bo Birch", "e2", None, 10.0),
+        (None, None, "e3", "Yes Care", 7.0),
+        ("p3", "Cy Cedar", "e2", None, None),
+    ]
+    assert rows_of(H.costliest_procedures(procedures, encounters, payers, patients, n=4)) == found[:4]
 
 
 def test_heavy_hitters_bounds(spark, sf001):

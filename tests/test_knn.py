@@ -1,6 +1,11 @@
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import nearest
 from tessera.plans import knn as K
 from tessera.plans import knn_sql as S
 from tessera.sources.points import InvalidLineError, read_points, read_query_points, rejected_lines
@@ -71,12 +76,12 @@ def test_k_below_one_is_an_error(spark):
         K.knn_classify(pts, ORIGIN, 0)
 
 
-def test_distinct_rule_with_heavy_ties_uses_fallback(spark):
-    # Made-up points: 600 at one distance, so the first cut-off rounds see one distinct value.
+def test_distinct_rule_with_heavy_ties(spark):
+    # Made-up points: 600 at one distance.
     items = [(i, 1, "z" if i % 2 else "y") for i in range(600)] + [(1000, 2, "x"), (1001, 3, "x")]
     pts = points_of(spark, items)
     # distance 1 keeps the label of the largest id (599 -> 'z'); then x, x
-    assert rows_of(K.knn_classify_distinct(pts, ORIGIN, 3, probe=8, rounds=2)) == [("x",)]
+    assert rows_of(K.knn_classify_distinct(pts, ORIGIN, 3)) == [("x",)]
 
 
 def lines_of(spark, texts):
@@ -139,14 +144,37 @@ def test_batch_equals_single_queries(spark):
         assert batch[q["query_id"]] == single[0][0]
 
 
-def test_batch_handles_query_blocks(spark, sf001):
-    from tessera.operators.nearest import nearest_neighbours
-
-    pts = K._points(spark, sf001)
-    queries = pts.where(F.col("point_id") % 97 == 0).select(F.col("point_id").alias("query_id"), F.lit(4).alias("k"), "features")
-    one_block = sorted(rows_of(nearest_neighbours(pts, queries)))
-    many_blocks = sorted(rows_of(nearest_neighbours(pts, queries, block=7)))
-    assert one_block == many_blocks
+@pytest.mark.parametrize("distinct", [False, True])
+def test_neighbours_agree_with_brute_force_however_cells_are_split(spark, monkeypatch, distinct):
+    # Made-up points on a small grid, so that many distances tie, and one spot with a third of them.
+    rng = np.random.default_rng(5)
+    spots = np.where(rng.random((900, 1)) < 0.33, 1.0, rng.integers(0, 6, (900, 6)).astype(float))
+    rows = [(i, str(i % 4), spot.tolist()) for i, spot in enumerate(spots)]
+    points = spark.createDataFrame(rows, "point_id long, label string, features array<double>")
+    wanted = [(i, 400 if i == 0 else 2000 if i == 1 else 3, (spots[i * 7] + i % 3 / 2).tolist()) for i in range(40)]
+    queries = spark.createDataFrame(wanted, "query_id long, k int, features array<double>")
+    expected = []
+    for query, k, place in wanted:
+        distances = ((spots - place) ** 2).sum(axis=1)
+        best = sorted(zip(distances.tolist(), range(900)))
+        if distinct:
+            best = sorted(dict(best).items())
+        expected += [(query, k, i, str(i % 4), d, rank) for rank, (d, i) in enumerate(best[:k], 1)]
+    columns = ["query_id", "k", "point_id", "label", "distance", "rank"]
+    for point_block, query_block in ((262_144, 16_384), (50, 3)):
+        monkeypatch.setattr(nearest, "POINT_BLOCK", point_block)
+        found = nearest.nearest_neighbours(points, queries, block=query_block, distinct=distinct)
+        assert sorted(rows_of(found.select(*columns)), key=lambda r: (r[0], r[5])) == expected
+    assert nearest.nearest_neighbours(points.limit(0), queries).count() == 0
+    assert nearest.nearest_neighbours(points, queries.limit(0)).count() == 0
+
+
+def test_a_large_k_does_not_widen_other_queries():
+    batch = pa.RecordBatch.from_pydict(
+        {"point_id": list(range(1000)), "label": ["a"] * 1000, "features": [[float(i)] for i in range(1000)]}
+    )
+    (found,) = nearest._block_top_k([1, 2], [3, 800], [[5.0], [6.0]], 1)([batch])
+    assert Counter(found["query_id"].to_pylist()) == {1: 3, 2: 800}
 
 
 def test_prediction_write_round_trip(spark, sf001, tmp_path):

@@ -20,16 +20,11 @@ def test_top_n_reports_use_take_ordered(spark, sf001):
 
 
 def test_name_lookup_filters_patients_at_the_scan(spark, sf001):
-    for job in (H.longest_procedures_job, H.top_readmitted_patients_job):
+    for job in (H.longest_procedures_job, H.top_readmitted_patients_job, H.costliest_procedures_job):
         text = plan(job(spark, sf001))
         assert "In(id, [" in text
 
 
-def test_costliest_candidates_are_broadcast(spark, sf001):
-    text = plan(H.costliest_procedures_job(spark, sf001))
-    assert "SortMergeJoin" not in text
-
-
 def test_no_python_in_hospital_plans(spark, sf001):
     for name in dir(H):
         if name.endswith("_job") and name not in ("hospital_parquet_ingest_job", "hospital_catalog_register_job"):
