@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tessera.session import run_dir
-
 
 def per_text(
     rows: DataFrame, columns: str, make: Callable[[], Callable[[str], tuple]], keep_text: bool = False
@@ -44,11 +42,3 @@ def per_text(
 def in_fold(folds: int, fold: int):
     """Whether a document belongs to one of several folds, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the cluster's shared folder and read back, so that what follows
-    neither repeats the work behind them nor depends on the executors that did it."""
-    path = run_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
