@@ -2,50 +2,44 @@
 
 from __future__ import annotations
 
+import json
+import re
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.expressions import gram_hashes, once
 
-#: Notices to look for, as their licenses word them.
-TEMPLATES = {
-    "mit-notice": "Released under the MIT License.",
-    "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "gpl-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0.",
-    "apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-        file except in compliance with the License. You may obtain a copy of the License at
-        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
-        software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
-        OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
-        limitations under the License.""",
-    "mit-permission": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without restriction,
-        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
-        sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
-        the following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software.""",
-}
-
-#: MinHash bands of one row each. A window that holds four fifths of a template, at the worst
-#: offset and length, is at least 0.22 like it, and then shares a band 999 times in 1,000.
-BANDS = 28
+#: Notices and license texts to look for, as their licenses word them; of the longest, the opening.
+TEMPLATES = json.loads(resources.files(__package__).joinpath("licenses.json").read_text("utf-8"))
 
 
-def shingles_of(text: Column, words: int) -> Column:
-    """Hashes of every ``words`` lower-case words in a row, without punctuation."""
-    found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return gram_hashes(F.filter(found, lambda word: word != ""), words)
+def words_in(text: Column) -> Column:
+    """The lower-case words of ``text``, without punctuation."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _bands(shingles: Column) -> Column:
-    """One key per band: its number with the least of the shingles' hashes under its own order."""
+def known_shingles(spark: SparkSession, templates: dict[str, str], words: int, least_share: float) -> DataFrame:
+    """``license, size, shingle, telling, n_telling`` of each template's distinct shingles.
 
-    def key(band: int) -> Column:
-        order = F.transform(shingles, lambda shingle: F.xxhash64(shingle, F.lit(band)))
-        return F.xxhash64(F.lit(band), F.array_min(order))
-
-    return F.array(*map(key, range(BANDS)))
+    Some templates hold most of another one, such as the same notice with another version
+    number. ``telling`` marks the shingles that tell a template from those."""
+    known = {}
+    for name, text in templates.items():
+        found = re.findall(r"[^\W_]+", text.lower())
+        known[name] = {tuple(found[i : i + words]) for i in range(max(len(found) - words, 0) + 1)}
+    rows = []
+    for name, shingles in known.items():
+        others = [shingles - other for other in known.values()]
+        telling = set().union(*(apart for apart in others if len(apart) <= (1 - least_share) * len(shingles)))
+        rows += [
+            {"license": name, "size": len(shingles), "gram": list(gram), "telling": gram in telling, "n_telling": len(telling)}
+            for gram in sorted(shingles)
+        ]
+    shingle = gram_hashes(F.col("gram"), words)[0].alias("shingle")
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).select("license", "size", shingle, "telling", "n_telling")
 
 
 def find_licenses(
@@ -53,38 +47,32 @@ def find_licenses(
 ) -> DataFrame:
     """``doc_id, license, containment, position`` of each notice found in ``documents``.
 
-    Overlapping windows of a template's length meet it when they share a MinHash band. The
-    match counts if ``least_share`` of the template's ``words``-word shingles occur there.
-    ``position`` is the first such window's start in words, ``containment`` the best share.
+    A template is found where ``least_share`` of its ``words``-word shingles occur close
+    together, and at least half of those that tell it from similar templates. A template of
+    fewer words is one shingle of its own length. ``containment`` is the best share, and
+    ``position`` the word at which the first such place begins.
 
     A null or empty text has no notices. Repeated rows give one result; an empty table gives
     none; other columns are ignored. ``templates`` are few enough to be sent to every task."""
-    spark = documents.sparkSession
-    entries = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in templates.items()))
-    known = spark.range(1).select(F.inline(entries)).select("license", once(F.array_distinct(shingles_of(F.col("notice"), words))).alias("template"))
-    length = F.pow(F.lit(2), F.ceil(F.log2(F.size("template")))).cast("int")
-    known = known.select("license", "template", length.alias("length"), F.explode(_bands(F.col("template"))).alias("band"))
-    telling, lengths = known.agg(F.array_distinct(F.flatten(F.collect_set("template"))), F.collect_set("length")).first()
-    telling = F.array(*map(F.lit, telling))
-
-    # a window without any shingle of a template cannot share a band with it
-    texts = documents.select("doc_id", once(shingles_of(F.col("text"), words)).alias("shingles"))
-    texts = texts.where(F.arrays_overlap("shingles", telling))
-    at = F.filter(F.transform("shingles", lambda s, i: F.when(F.array_contains(telling, s), i)), lambda i: i.isNotNull())
-    hits = texts.select("*", F.explode(at).alias("hit"))
-    sized = hits.select("*", F.explode(F.array(*map(F.lit, sorted(lengths)))).alias("length"))
-    step = F.greatest(F.floor(F.col("length") / 4), F.lit(1)).cast("int")
-    first = F.greatest(F.ceil((F.col("hit") - F.col("length") + 1) / step), F.lit(0)).cast("int")
-    starts = F.sequence(first, F.floor(F.col("hit") / step).cast("int"))
-    windows = sized.select("doc_id", "shingles", "length", step.alias("step"), F.explode(starts).alias("n"))
-    start = F.col("n") * F.col("step")
-    around = F.slice("shingles", F.greatest(start - F.col("step"), F.lit(0)) + 1, F.col("length") + 2 * F.col("step"))
-    inside = F.slice("shingles", start + 1, F.col("length"))
-    windows = windows.select("doc_id", "length", start.alias("position"), inside.alias("inside"), around.alias("around")).distinct()
-    banded = windows.select("doc_id", "length", "position", "around", F.explode(_bands(F.col("inside"))).alias("band"))
-    met = banded.join(F.broadcast(known), ["length", "band"])
-    share = F.size(F.array_intersect("template", "around")) / F.size("template")
-    found = met.select("doc_id", "license", "position", share.alias("containment")).where(F.col("containment") >= least_share)
+    known = known_shingles(documents.sparkSession, templates, words, least_share)
+    lengths = sorted({min(words, len(re.findall(r"[^\W_]+", text))) for text in templates.values()} - {0})
+
+    def placed(found: Column, length: int) -> Column:
+        return F.transform(gram_hashes(found, length), lambda shingle, i: F.struct(i.alias("at"), shingle.alias("shingle")))
+
+    texts = documents.select("doc_id", F.xxhash64("text").alias("copy"), once(words_in(F.col("text"))).alias("words"))
+    shingles = texts.select("doc_id", "copy", F.inline(F.concat(*(placed(F.col("words"), length) for length in lengths))))
+    hits = shingles.join(F.broadcast(known), "shingle")
+    # overlapping stretches twice as long as the template, so that one holds it with words put in
+    step = F.ceil(F.col("size") / 4)
+    first = F.greatest(F.floor((F.col("at") - 2 * F.col("size")) / step) + 1, F.lit(0))
+    stretches = hits.select("*", F.explode(F.sequence(first, F.floor(F.col("at") / step))).alias("stretch"))
+    found = stretches.groupBy("doc_id", "copy", "license", "size", "n_telling", "stretch").agg(
+        (F.size(F.collect_set("shingle")) / F.col("size")).alias("containment"),
+        F.size(F.collect_set(F.when(F.col("telling"), F.col("shingle")))).alias("told"),
+        F.min("at").alias("position"),
+    )
+    found = found.where((F.col("containment") >= least_share) & (2 * F.col("told") >= F.col("n_telling")))
     return found.groupBy("doc_id", "license").agg(
         F.max("containment").alias("containment"), F.min("position").cast("long").alias("position")
     )

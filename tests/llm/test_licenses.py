@@ -27,3 +27,20 @@ def test_altered_notices(spark):
 
 def test_empty_table(spark):
     assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_licenses_and_short_notices(spark):
+    # The texts are made up for the test.
+    expected = {
+        "Copyright 2020 Some Body. All rights reserved.": {"all-rights-reserved-notice"},
+        "All rights reserved": {"all-rights-reserved-notice"},
+        "Use it under the BSD license or not": {"bsd-notice"},
+        "This page is shared under CC BY-SA 3.0 by us": {"cc-by-sa-3.0-notice"},
+        "This work is licensed under the GNU General Public License, version 2.": {"gpl-2.0-notice"},
+        "All rights are reserved": set(),
+        licenses.TEMPLATES["bsd-3-clause-text"]: {"bsd-3-clause-text"},
+        licenses.TEMPLATES["bsd-2-clause-text"]: {"bsd-2-clause-text"},
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id int, text string")).collect()
+    by_text = [{row.license for row in found if row.doc_id == n} for n in range(len(expected))]
+    assert by_text == list(expected.values())
