@@ -36,9 +36,10 @@ BITS = 20
 
 _LEET = re.escape("".join(LEET))
 _disguised = re.compile(rf"[{_LEET}]|([^\W\d_])\1\1|[^\W\d_][\W_][^\W\d_][\W_][^\W\d_]").search
-_spaced = re.compile(rf"(?<!\S)(?:[\w{_LEET}] ){{3,}}[\w{_LEET}](?!\S)").findall
+_spaced = re.compile(rf"(?<!\S)(?:[\w{_LEET}] ){{2,}}[\w{_LEET}](?!\S)").findall
 _letter = re.compile(r"[^\W\d_]").search
 _decoration = re.compile(r"^[\W_]+|(?<=\w\w\w)([\W_])\1+$|[.,;:?\"')\]}]+$")
+_surroundings = re.compile(rf"^(?:_|[^\w{_LEET}])+|(?:_|[^\w{_LEET}])+$")
 
 
 def _plain(character: str) -> str:
@@ -117,9 +118,12 @@ class Restorer:
 
     def _restore(self, word: str) -> tuple[str, ...]:
         core = _decoration.sub("", word).lower()
-        if _letter(core) and _disguised(core):
-            return (core, *decode(core, self.costs).split())
-        return (core,)
+        found = [core]
+        # symbols around a word can be decoration or stand for its first and last letters
+        for written in {core, _surroundings.sub("", word).lower()}:
+            if _letter(written) and _disguised(written):
+                found += decode(written, self.costs).split()
+        return tuple(found)
 
     def __call__(self, text: str) -> set[str]:
         found = {plain for word in set(find_words(text)) for plain in self.restored[word]}

@@ -52,6 +52,14 @@ def test_disguised_spelling_is_restored(spark):
     assert restore("plain words") == {"plain", "words"}
 
 
+def test_symbols_at_the_edges_and_short_spaced_words_are_restored(spark):
+    # The sentence and its disguises are made up for the test.
+    restore = toxicity.Restorer(costs(spark, "you stupid idiot and dumbass asshole are a fat liar " * 50))
+    written = {"$tupid": "stupid", "@sshole": "asshole", "!diot": "idiot", "dumba$$": "dumbass", "f a t": "fat", '"$tupid".': "stupid"}
+    for disguise, word in written.items():
+        assert word in restore(f"well {disguise} then"), disguise
+
+
 def test_learner_separates_and_leaves_useless_features_at_zero():
     learner = ftrl.Leader(4, alpha=0.5, l1=0.5, l2=0.01)
     one = np.ones(2)
