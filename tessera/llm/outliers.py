@@ -34,7 +34,7 @@ LEAST_ROWS = 200
 #: Share of a group that counts as its regular part, and the steps towards that part.
 REGULAR, STEPS = 0.75, 3
 #: Share of regular documents whose distance may exceed the limit, were they normally distributed.
-TAIL = 1e-9
+TAIL = 1e-3
 
 
 def repeated_words(words: Column, length: int = 3) -> Column:
@@ -90,7 +90,10 @@ def _pairs() -> list[tuple[int, int]]:
 
 
 def _scatter(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key the mean, the inverted covariance matrix (row by row) and its log-determinant."""
+    """Per key the mean, the inverted covariance matrix (row by row) and its log-determinant.
+
+    A variance is raised to its least spread where what the statistics before it leave
+    unexplained is smaller; this also keeps the matrix invertible."""
     size, floors = len(FEATURES), list(LEAST_SPREAD.values())
     x = [F.col("x")[i] for i in range(size)]
     moments = rows.groupBy(*keys).agg(
@@ -98,14 +101,14 @@ def _scatter(rows: DataFrame, keys: list[str]) -> DataFrame:
         *(F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in _pairs()),
     )
     cells = [
-        F.coalesce(f"c{min(i, j)}_{max(i, j)}", F.lit(0.0)) + (floors[i] ** 2 if i == j else 0.0)
+        F.coalesce(f"c{min(i, j)}_{max(i, j)}", F.lit(0.0))
         for i in range(size)
         for j in range(size)
     ]
     found = moments.select(*keys, "mean", once(F.array(*cells)).alias("m"), F.lit(0.0).alias("log_det"))
     for k in range(size):  # Gauss-Jordan elimination in place, one pivot at a time
         m = [[F.col("m")[i * size + j] for j in range(size)] for i in range(size)]
-        pivot = m[k][k]
+        pivot = F.greatest(m[k][k], F.lit(floors[k] ** 2))
         cells = [
             1 / pivot if i == j == k else m[k][j] / pivot if i == k else -m[i][k] / pivot if j == k else m[i][j] - m[i][k] * m[k][j] / pivot
             for i in range(size)

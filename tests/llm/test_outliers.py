@@ -53,3 +53,18 @@ def test_only_irregular_documents_are_rejected(documents):
 def test_tiny_and_empty_tables(documents):
     assert outliers.reject_outliers(documents.limit(0)).count() == 0
     assert outliers.reject_outliers(documents.limit(1)).first().kept
+
+
+def test_a_third_of_repeated_lines_is_irregular(spark):
+    chance = random.Random(5)
+
+    def lines(count):
+        return [" ".join("".join(chance.choices("abcdefgh", k=chance.randrange(4, 9))) for _ in range(2)) for _ in range(count)]
+
+    repeating = lines(28)
+    texts = ["\n".join(lines(40)) for _ in range(300)] + ["\n".join(repeating + repeating[:24:2])]
+    rows = [(n, text, "en", "s") for n, text in enumerate(texts)]
+    found = outliers.reject_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    by_id = {row.doc_id: row for row in found.collect()}
+    assert not by_id[300].base_failed and not by_id[300].kept
+    assert sum(row.kept for row in by_id.values()) > 290
