@@ -64,3 +64,14 @@ def running_sum(df: DataFrame, group: list[str], order: list[str], value: str, o
     so_far = Window.partitionBy("__stretch", *group).orderBy("__place").rowsBetween(Window.unboundedPreceding, 0)
     found = _with_earlier(rows.withColumn("__own", F.sum(value).over(so_far)), stretches, group, F.col("__sum"))
     return found.select(*df.columns, (F.col("__own") + F.col("__earlier")).alias(out))
+
+
+def counts_until(events: DataFrame, moments: DataFrame, group: str, time: str, out: str = "events") -> DataFrame:
+    """``moments`` with ``out``: how many ``events`` of the same group happened at or before each.
+
+    Only ``group`` and ``time`` of the events are read. One pass in order of time answers all
+    moments, however many events a group has."""
+    happened = events.select(group, time, F.lit(0).alias("__moment"), F.lit(1).alias("__event"))
+    asked = moments.select("*", F.lit(1).alias("__moment"), F.lit(0).alias("__event"))
+    both = asked.unionByName(happened, allowMissingColumns=True)
+    return running_sum(both, [group], [time, "__moment"], "__event", out).where("__moment = 1").select(*moments.columns, out)
