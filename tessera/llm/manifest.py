@@ -108,7 +108,9 @@ def prove(leaves: DataFrame) -> DataFrame:
     a null source is a source like any other and comes first. A source with one document
     has that leaf as its subroot. No leaves give no rows."""
     carried = F.struct(*(name for name in leaves.columns if name != "source"))
-    nodes = numbered(leaves.withColumn("item", carried).select("source", "doc_id", "leaf", "item"), ["source"], ["doc_id", "leaf"])
+    # written first, because putting rows in order reads them twice
+    leaves = stored(leaves.select("source", "doc_id", "leaf", carried.alias("item")), "manifest-leaves")
+    nodes = numbered(leaves, ["source"], ["doc_id", "leaf"])
     blocks = _climb(nodes.select("source", "number", "size", F.col("leaf").alias("hash"), "item"), ["source"])
     blocks = blocks.withColumnRenamed("root", "subroot").withColumnRenamed("path", "to_subroot")
 

@@ -175,7 +175,8 @@ def repeated_starts(texts: DataFrame, length: int, keep_first: bool) -> DataFram
     passage of ``length`` bytes starts that also starts elsewhere, or earlier."""
     runs = texts.mapInArrow(_find_runs(length), RUN)
     cores = runs.groupBy("core").agg(F.count("*").alias("runs"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    cores = cores.where("runs > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"))
+    # written first, so that the join below can split a core that very many documents share
+    cores = stored(cores.where("runs > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "repeats-cores")
     runs = stored(runs.join(cores, "core"), "repeats-runs")
 
     first = F.min(F.struct("doc_id", "key", "start", "starts")).alias("first")
