@@ -138,3 +138,21 @@ SELECT query_id, line FROM t
 WHERE NOT coalesce(len(tok) >= 7 AND regexp_full_match(tok[1], '[+-]?[0-9]+') AND TRY_CAST(tok[1] AS INTEGER) >= 1
                    AND {_numbers_ok(2, 7)}, false)
 """
+
+KNN_SUSPECT_LABELS = (
+    "WITH "
+    + _PARSED
+    + f""",
+ranked AS (
+  SELECT a.point_id, a.label, b.label AS other,
+         row_number() OVER (PARTITION BY a.point_id ORDER BY
+           {" + ".join(f"(b.features[{i}] - a.features[{i}]) * (b.features[{i}] - a.features[{i}])" for i in range(1, 7))},
+           b.point_id) AS rn
+  FROM points a JOIN points b ON a.point_id <> b.point_id),
+v AS (SELECT point_id, label, other, count(*) AS votes FROM ranked WHERE rn <= 3 GROUP BY ALL),
+w AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY votes DESC, other) AS pick FROM v)
+SELECT point_id, label, other AS prediction,
+       coalesce((SELECT votes FROM v WHERE v.point_id = w.point_id AND v.other = w.label), 0) AS agreeing
+FROM w WHERE pick = 1 AND other <> label
+"""
+)
