@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tessera.plans import hospital, knn, runs
+from tessera.plans import census, claims, hospital, knn, label_checks, returns, runs
 
-MODULES = (hospital, knn, runs)
+MODULES = (census, claims, hospital, knn, label_checks, returns, runs)
 
 
 def jobs() -> dict:

@@ -1,9 +1,9 @@
 """Reusable DataFrame operators."""
 
 from tessera.operators.joins import lookup
-from tessera.operators.quantiles import interpolated_quartiles
+from tessera.operators.quantiles import quartiles
 from tessera.operators.running import prior_max
 from tessera.operators.topn import top_n
 from tessera.operators.vote import majority_vote
 
-__all__ = ["interpolated_quartiles", "lookup", "majority_vote", "prior_max", "top_n"]
+__all__ = ["lookup", "majority_vote", "prior_max", "quartiles", "top_n"]

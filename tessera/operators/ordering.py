@@ -45,7 +45,7 @@ def _with_earlier(rows: DataFrame, stretches: DataFrame, group: list[str], amoun
 def numbered(df: DataFrame, group: list[str], order: list[str], number: str = "number", size: str = "size") -> DataFrame:
     """``df`` with each row's ``number`` in its group, from 0, and the group's ``size``.
 
-    Without ``order`` rows are numbered as they are read: file by file, line by line. Null
+    Without ``order`` rows are numbered in the order of their partitions. Null
     is a group like any other and comes first in the order. Rows that tie get different
     numbers, in any order."""
     rows = _sorted_stretches(df, [*group, *order] if order else [])
@@ -55,15 +55,26 @@ def numbered(df: DataFrame, group: list[str], order: list[str], number: str = "n
     return found.select(*df.columns, own.alias(number), F.col("__all").alias(size))
 
 
-def running_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str = "running") -> DataFrame:
+def numbered_as_read(df: DataFrame, number: str = "number") -> DataFrame:
+    """``df``, rows read from files, with their numbers from 0 in the order of the files' names
+    and of the rows within each file."""
+    block = [F.col(f"_metadata.{name}").alias(f"__{name}") for name in ("file_path", "file_block_start")]
+    rows = df.select("*", *block, F.monotonically_increasing_id().alias("__line"))
+    return numbered(rows, [], ["__file_path", "__file_block_start", "__line"], number).select(*df.columns, number)
+
+
+def running_sum(
+    df: DataFrame, group: list[str], order: list[str], value: str, out: str = "running", total: str | None = None
+) -> DataFrame:
     """``df`` with ``out``: the sum of ``value`` over the rows of the same group up to this one.
 
-    Rows that tie are added up in any order. Null is a group like any other."""
+    ``total`` names a column for the sum over the whole group. Rows that tie are added up in any order. Null is a group like any other."""
     rows = _sorted_stretches(df, [*group, *order])
     stretches = rows.groupBy("__stretch", *group).agg(F.sum(value).alias("__sum"))
     so_far = Window.partitionBy("__stretch", *group).orderBy("__place").rowsBetween(Window.unboundedPreceding, 0)
     found = _with_earlier(rows.withColumn("__own", F.sum(value).over(so_far)), stretches, group, F.col("__sum"))
-    return found.select(*df.columns, (F.col("__own") + F.col("__earlier")).alias(out))
+    whole = [F.col("__all").alias(total)] if total else []
+    return found.select(*df.columns, (F.col("__own") + F.col("__earlier")).alias(out), *whole)
 
 
 def counts_until(events: DataFrame, moments: DataFrame, group: str, time: str, out: str = "events") -> DataFrame:

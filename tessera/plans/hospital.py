@@ -26,7 +26,8 @@ from tessera.functions import (
     utc_year,
 )
 from tessera.functions.text import HEX_ID, YEAR_PREFIX
-from tessera.operators import lookup, prior_max, top_n
+from tessera.operators import lookup, prior_max, quartiles, top_n
+from tessera.operators.quantiles import approximate_quartiles
 from tessera.tables import read_table
 
 
@@ -470,14 +471,22 @@ def _durations_by_class(encounters: DataFrame) -> DataFrame:
 
 def encounter_duration_quartiles(encounters: DataFrame) -> DataFrame:
     """Exact interpolated quartiles of encounter length (seconds) per class text."""
-    q = F.percentile("d", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = _durations_by_class(encounters).groupBy("encounterclass").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return agg.select("encounterclass", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return quartiles(_durations_by_class(encounters), "encounterclass", "d")
+
+
+def procedure_duration_by_code(procedures: DataFrame) -> DataFrame:
+    """Exact quartiles of procedure length (seconds) per code, the most varied codes first.
+
+    ``iqr`` is the distance between the outer quartiles. Rows without a parsed start and stop
+    are left out; negative lengths and repeated rows count."""
+    lengths = procedures.select("code", duration_seconds("start_time", "stop_time").alias("d"))
+    found = quartiles(lengths.where("code is not null"), "code", "d")
+    return found.withColumn("iqr", F.col("q3") - F.col("q1")).orderBy(F.desc("iqr"))
 
 
 def encounter_duration_quantiles_approx(encounters: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles per class from a mergeable quantile sketch, without a sort."""
-    q = F.percentile_approx("d", [0.25, 0.5, 0.75], accuracy)
+    q = approximate_quartiles("d", accuracy)
     agg = _durations_by_class(encounters).groupBy("encounterclass").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("encounterclass", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
@@ -595,6 +604,10 @@ def encounter_duration_quartiles_job(spark, root):
     return encounter_duration_quartiles(*_t(spark, root, "encounters"))
 
 
+def procedure_duration_by_code_job(spark, root):
+    return procedure_duration_by_code(*_t(spark, root, "procedures"))
+
+
 def encounter_duration_quantiles_approx_job(spark, root):
     return encounter_duration_quantiles_approx(*_t(spark, root, "encounters"))
 

@@ -247,6 +247,14 @@ SELECT encounterclass, count(*) AS n, quantile_cont(d, 0.25) AS q1, quantile_con
 FROM d WHERE d IS NOT NULL GROUP BY encounterclass
 """
 
+PROCEDURE_DURATION_BY_CODE = f"""
+WITH d AS (SELECT code, CAST({_secs('stop_time')} - {_secs('start_time')} AS DOUBLE) AS d FROM procedures),
+q AS (SELECT code, count(*) AS n, quantile_cont(d, 0.25) AS q1, quantile_cont(d, 0.5) AS median,
+             quantile_cont(d, 0.75) AS q3
+      FROM d WHERE d IS NOT NULL AND code IS NOT NULL GROUP BY code)
+SELECT *, q3 - q1 AS iqr FROM q
+"""
+
 HOSPITAL_CATALOG_REGISTER = """
 SELECT 'payers' AS table_name, count(*) AS rows FROM payers
 UNION ALL SELECT 'organizations', count(*) FROM organizations

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import first_line, format_size, format_time, records_from_name
 from tessera.functions.counters import first_counter, last_line_counter
-from tessera.operators.quantiles import QUARTILES
-from tessera.tables import read_table
+from tessera.operators.quantiles import approximate_quartiles, quartiles
+from tessera.tables import read_table, stored
 
 TIME = "execution_time_sec"
 FACTORS = ["data_size", "block_size", "num_mappers", "num_reducers"]
@@ -144,18 +144,10 @@ def run_distribution(runs: DataFrame, by: str = "num_reducers", metric: str = TI
     """Box-plot figures per group: interpolated quartiles, whiskers at the furthest
     values within 1.5 IQR of the box, and the number of values beyond them.
 
-    Quartiles come from a mergeable aggregate; whiskers and outliers need every
-    value compared with its group's limits, so the one-row-per-group quartile
-    table is joined back (small enough for AQE to broadcast)."""
+    Whiskers and outliers need every value compared with its group's limits, so the
+    quartiles, one row per group, are joined back (small enough for AQE to broadcast)."""
     rows = timed_successes(runs, metric).select(by, F.col(metric).alias("v"))
-    q = F.percentile("v", F.array(*[F.lit(p) for p in QUARTILES]))
-    boxes = rows.groupBy(by).agg(q.alias("q"), F.count(F.lit(1)).alias("runs")).select(
-        by,
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        "runs",
-    )
+    boxes = stored(quartiles(rows, by, "v").withColumnRenamed("n", "runs"), "run-quartiles")
     iqr = F.col("q3") - F.col("q1")
     limits = boxes.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
     joined = rows.join(limits.select(by, "lo", "hi"), by)
@@ -170,7 +162,7 @@ def run_distribution(runs: DataFrame, by: str = "num_reducers", metric: str = TI
 def run_distribution_approx(runs: DataFrame, by: str = "num_reducers", metric: str = TIME, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles per group from a quantile sketch (rank error at most
     runs / accuracy); each reported value is one of the group's values."""
-    q = F.percentile_approx(metric, QUARTILES, accuracy)
+    q = approximate_quartiles(metric, accuracy)
     return (
         timed_successes(runs, metric)
         .groupBy(by)

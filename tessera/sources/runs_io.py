@@ -13,10 +13,11 @@ are JSON Lines with every field present, NULL ones as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.operators.ordering import numbered_as_read
 from tessera.sources.schemas import RUNS, SCRIPT_RUNS
 
 
@@ -53,11 +54,8 @@ def read_runs(spark: SparkSession, path: str, fmt: str = "csv", layout: str = "c
     if layout != "script":
         raise ValueError(f"unknown layout {layout!r}")
     rows = read_layout(spark, path, SCRIPT_RUNS, fmt, json_array)
-    # File order: within one file, generated ids follow the line order.
-    order = Window.orderBy(F.input_file_name(), F.monotonically_increasing_id())
-    numbered = rows.withColumn("__n", F.row_number().over(order).cast("bigint"))
-    return numbered.select(
-        F.col("__n").alias("test_id"),
+    return numbered_as_read(rows).select(
+        (F.col("number") + 1).alias("test_id"),
         "data_file",
         F.col("records").alias("data_size"),
         "block_size",

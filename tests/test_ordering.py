@@ -3,7 +3,7 @@
 import random
 from itertools import groupby
 
-from tessera.operators.ordering import numbered, running_sum
+from tessera.operators.ordering import numbered, numbered_as_read, running_sum
 
 
 def rows(n=500):
@@ -25,11 +25,20 @@ def test_numbers_follow_the_order_within_each_group(spark):
     assert got == expected
 
 
-def test_without_an_order_rows_are_numbered_as_read(spark):
+def test_without_an_order_rows_are_numbered_by_partition(spark):
     df = spark.range(0, 1000, 1, 7)
     assert all(row.id == row.number and row.size == 1000 for row in numbered(df, [], []).collect())
 
 
+def test_rows_of_files_are_numbered_in_file_order(spark, tmp_path):
+    sizes = (3, 2000, 1, 700)  # larger files are read first
+    for name, size in enumerate(sizes):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name} {line:05}\n" for line in range(size)))
+    found = numbered_as_read(spark.read.text(str(tmp_path))).orderBy("number").collect()
+    assert [row.value for row in found] == sorted(row.value for row in found)
+    assert [row.number for row in found] == list(range(sum(sizes)))
+
+
 def test_running_sums_match_a_loop(spark):
     df = spark.createDataFrame(rows(), "team string, time int, id int, step int").repartition(7)
     expected = {}
