@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions import nan_to_null, parse_utc, utc_year
-from tessera.operators import prior_max
 
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -74,88 +73,3 @@ def run_outcome_counts_stream(
         F.count_if(~F.col("success")).alias("failed_tests"),
     )
     return _run(counts, _replace_sink(sink_dir), checkpoint_dir, "complete", "run_outcome_counts", wait)
-
-
-STORE_SCHEMA = "id string, patient string, start_s bigint, stop_s bigint, epoch bigint"
-COUNTS_SCHEMA = "patient string, readmissions bigint, epoch bigint"
-
-
-def _readmission_batch(state_dir: str, days: int):
-    store = f"{state_dir}/encounters"
-    counts_dir = f"{state_dir}/counts"
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (
-            batch.where(F.col("patient").isNotNull())
-            .select(
-                "id",
-                "patient",
-                F.unix_seconds(parse_utc("start_time")).alias("start_s"),
-                F.unix_seconds(parse_utc("stop_time")).alias("stop_s"),
-            )
-            .where(F.col("start_s").isNotNull())
-            .dropDuplicates(["id"])
-        )
-        known = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("epoch") < epoch_id)
-        fresh = rows.join(known.select("id"), "id", "left_anti").withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(store)
-        )
-        mine = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("epoch") == epoch_id)
-        affected = mine.select("patient").distinct()
-        history = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("epoch") <= epoch_id).join(
-            affected, "patient", "left_semi"
-        )
-        flagged = prior_max(history, "patient", "start_s", "id", "stop_s", "prior_stop")
-        gap = F.col("start_s") - F.col("prior_stop")
-        per_patient = flagged.groupBy("patient").agg(
-            F.count_if((gap >= 0) & (gap <= days * 86400)).alias("readmissions")
-        )
-        (
-            per_patient.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(counts_dir)
-        )
-
-    return process
-
-
-def readmissions_stream(
-    spark: SparkSession,
-    source_dir: str,
-    schema: StructType,
-    checkpoint_dir: str,
-    state_dir: str,
-    days: int = 30,
-    files_per_batch: int = 1,
-    wait: bool = True,
-):
-    """Track 30-day readmissions while encounters arrive, late ones included.
-
-    Each micro-batch appends its new distinct encounters to a store partitioned
-    by batch id, re-evaluates only the patients it touched over their whole
-    stored history (with the skew-safe ``prior_max``), and writes those patients'
-    readmission counts under the same batch id. A late encounter therefore both
-    is evaluated and changes the evaluation of later encounters, and replaying a
-    batch after a restart overwrites its own partitions instead of adding rows.
-    ``readmission_totals`` reads the latest count of every patient."""
-    spark.createDataFrame([], STORE_SCHEMA).write.mode("append").partitionBy("epoch").parquet(f"{state_dir}/encounters")
-    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("append").partitionBy("epoch").parquet(f"{state_dir}/counts")
-    rows = _source(spark, source_dir, schema, files_per_batch)
-    return _run(rows, _readmission_batch(state_dir, days), checkpoint_dir, "append", "readmissions", wait)
-
-
-def readmission_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Patients with at least one readmission and all readmissions, from the latest
-    count of each patient in the state written by ``readmissions_stream``."""
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state_dir}/counts")
-    latest = counts.groupBy("patient").agg(F.max_by("readmissions", "epoch").alias("r"))
-    return latest.agg(
-        F.count_if(F.col("r") > 0).alias("patients"), F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("readmissions")
-    )

@@ -1,20 +1,19 @@
 """Streams over files that arrive in two rounds, with a restart in between."""
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.plans import hospital as H
 from tessera.plans import runs as R
-from tessera.streaming import jobs
+from tessera.sources.schemas import HOSPITAL
+from tessera.streaming import jobs, readmissions
 from tessera.tables import read_table
+from tests.builders import encounter, rows
 
 
 def arrive(df, target, chunks, first, last):
-    numbered = df.withColumn("__pos", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
-    n = numbered.count()
-    keyed = numbered.withColumn("__chunk", F.floor((F.col("__pos") - 1) * chunks / F.lit(n)))
+    keyed = df.withColumn("__chunk", F.pmod(F.monotonically_increasing_id(), F.lit(chunks)))
     for i in range(first, last):
-        keyed.where(F.col("__chunk") == i).drop("__pos", "__chunk").coalesce(1).write.mode("append").parquet(target)
+        keyed.where(F.col("__chunk") == i).drop("__chunk").coalesce(1).write.mode("append").parquet(target)
 
 
 def two_rounds(spark, df, base, start):
@@ -42,8 +41,8 @@ def test_run_outcome_stream_drops_late_repeats(spark, sf001, tmp_path):
 def test_readmission_stream_with_late_rows(spark, sf001, tmp_path):
     enc = read_table(spark, sf001, "encounters")
     shuffled = enc.orderBy(F.xxhash64("id"))  # arrival order unrelated to start times
-    out = two_rounds(spark, shuffled, str(tmp_path), lambda s, sc, cp, o: jobs.readmissions_stream(spark, s, sc, cp, o))
-    assert tuple(jobs.readmission_totals(spark, out).first()) == tuple(H.readmitted_patients(enc).first())
+    out = two_rounds(spark, shuffled, str(tmp_path), lambda s, sc, cp, o: readmissions.readmissions_stream(spark, s, sc, cp, o))
+    assert tuple(readmissions.readmission_totals(spark, out).first()) == tuple(H.readmitted_patients(enc).first())
 
 
 def test_procedure_counts_stream(spark, sf001, tmp_path):
@@ -54,3 +53,24 @@ def test_procedure_counts_stream(spark, sf001, tmp_path):
     for r in exp.collect():
         n, total = got[(r[0], r[1])]
         assert n == r[2] and (total is None and r[3] is None or abs(total - r[3]) < 1e-6)
+
+
+def test_readmissions_are_judged_by_the_latest_stop_before(spark):
+    day = readmissions.DAY
+    stays = [(0, "a", 90 * day), (10 * day, "b", 11 * day), (100 * day, "c", None), (100 * day, "d", 101 * day), (131 * day, "e", 0)]
+    assert readmissions.judge(stays, None, 30) == (101 * day, 3)  # c and d after a, e exactly 30 days after d
+    assert readmissions.judge(stays[4:], 101 * day - 1, 30) == (101 * day - 1, 0)
+    assert readmissions.judge([], None, 30) == (None, 0)
+
+
+def test_a_late_long_stay_changes_later_years(spark, tmp_path):
+    """The made-up stay that arrives last reaches over two years and undoes a readmission."""
+    first = [encounter("a", "2018-01-01T00:00Z", "2018-01-02T00:00Z"), encounter("b", "2020-03-01T00:00Z", "2020-03-02T00:00Z"),
+             encounter("c", "2020-03-10T00:00Z", "2020-03-11T00:00Z")]
+    late = [encounter("long", "2018-01-05T00:00Z", "2020-03-20T00:00Z"), first[0]]
+    found = []
+    for stays in (first, late):
+        rows(spark, "encounters", stays).coalesce(1).write.mode("append").parquet(f"{tmp_path}/src")
+        readmissions.readmissions_stream(spark, f"{tmp_path}/src", HOSPITAL["encounters"], f"{tmp_path}/cp", f"{tmp_path}/out")
+        found.append(tuple(readmissions.readmission_totals(spark, f"{tmp_path}/out").first()))
+    assert found == [(1, 1), (1, 1)]  # c after b, then long after a instead
