@@ -33,11 +33,12 @@ def positions(count: Column) -> Column:
     return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)))
 
 
-def gram_hashes(words: Column, length: int) -> Column:
-    """Hashes of every ``length`` words in a row; of fewer words, one hash of them all."""
+def grams_of(codes: Column, length: int) -> Column:
+    """Hashes of every ``length`` word hashes in a row; of fewer, one hash of them all."""
+    starts = positions(F.size(codes) - (length - 1))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(length))))
 
-    def hashed(codes: Column) -> Column:
-        starts = positions(F.size(codes) - (length - 1))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(length))))
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), hashed)
+def gram_hashes(words: Column, length: int) -> Column:
+    """Hashes of every ``length`` words in a row; of fewer words, one hash of them all."""
+    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda codes: grams_of(codes, length))
