@@ -39,8 +39,11 @@ def test_agrees_with_brute_force(spark, percent, words):
                 words_now[at : at + 1] = chance.choice([[], ["new"], [words_now[at], f"x{chance.random()}"]])
             rows.append((len(rows), " ".join(words_now)))
     documents = spark.createDataFrame([(*row, 7) for row in rows], "doc_id int, text string, keys int")
+    expected = brute_force(rows, percent, words)
+    found = {row[0]: tuple(row[1:]) for row in jaccard.similar_documents(documents, percent, words, count_links=True).collect()}
+    assert found == expected
     found = {row[0]: tuple(row[1:]) for row in jaccard.similar_documents(documents, percent, words).collect()}
-    assert found == brute_force(rows, percent, words)
+    assert found == {doc_id: row[:2] for doc_id, row in expected.items()}
 
 
 def test_blocks_of_a_large_cluster(spark, monkeypatch):
@@ -49,10 +52,54 @@ def test_blocks_of_a_large_cluster(spark, monkeypatch):
     rows = [(n, " ".join([*base[: n % 30], f"new{n}", *base[n % 30 :]])) for n in range(30)]
     rows += [(n, " ".join(base)) for n in range(30, 35)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {row[0]: tuple(row[1:]) for row in jaccard.similar_documents(documents, 90, 3).collect()}
+    found = {row[0]: tuple(row[1:]) for row in jaccard.similar_documents(documents, 90, 3, count_links=True).collect()}
     assert found == brute_force(rows, 90, 3)
 
 
+def test_groups_of_a_large_cluster_that_one_block_leaves_apart(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 3)
+    # each text is the last one with two words replaced, so only neighbours in the chain are linked
+    words = [f"w{n}" for n in range(100)]
+    rows = []
+    for n in range(40):
+        words[2 * n : 2 * n + 2] = [f"new{n}", f"other{n}"]
+        rows.append((n, " ".join(words)))
+    # another chain that shares most words with the first, but is linked with none of it
+    rows += [(n + 40, text.replace("w9", "v9").replace("w8", "v8")) for n, text in rows[:20]]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {doc_id: row[:2] for doc_id, row in brute_force(rows, 90, 3).items()}
+    assert len({group for _, group in expected.values()}) == 2
+    found = {row[0]: tuple(row[1:]) for row in jaccard.similar_documents(documents, 90, 3).collect()}
+    assert found == expected
+
+
+@pytest.mark.parametrize(("percent", "words"), [(80, 5), (90, 3)])
+def test_unrelated_short_texts_never_share_a_key(percent, words):
+    chance = random.Random(words)
+    shingles, lookups = jaccard.Shingles(words), jaccard.Lookups(percent)
+    seen, shared = set(), 0
+    for _ in range(3000):
+        found = shingles(" ".join(f"w{chance.randrange(10**9)}" for _ in range(chance.randrange(8, 45))))
+        keys = [lookups(found)]
+        for number in range(lookups.contested):
+            keys.append(lookups.by_parts(found, number))
+        keys = {int(key) for some in keys for key in some}
+        shared += len(keys & seen)
+        seen |= keys
+    assert shared == 0
+
+
+def test_boundary_follows_the_lists(spark):
+    """Sets that share parts by chance are looked up by subsets; others by their fewer parts."""
+    chance = random.Random(5)
+
+    def sets(shingles):
+        rows = [(n, sorted(chance.sample(range(shingles), 12))) for n in range(3000)]
+        return spark.createDataFrame(rows, "node long, few array<long>")
+
+    assert jaccard.cheapest_boundary(sets(20), 80) > jaccard.cheapest_boundary(sets(2**40), 80)
+
+
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
