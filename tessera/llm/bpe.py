@@ -7,8 +7,8 @@ import json
 import os
 import unicodedata
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
-import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from tessera.llm.rows import per_text
 from tessera.llm.words import Memo, find_words
 
 _NEVER = 1 << 30
-#: Words of more characters than this keep their ranks in a NumPy array.
+#: Words of more parts than this find their next merge in a heap, not by a scan.
 SHORT = 200
 
 
@@ -92,22 +92,33 @@ class WordBpe:
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         """The same for long words: deleted boundaries stay in place as links, so that a
-        merge moves nothing, and the scan for the minimum runs in NumPy."""
+        merge moves nothing, and a heap gives the minimum. Entries whose rank has changed
+        since are skipped."""
         count, rank = len(parts), self.ranks.get
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        ranks = np.array([rank(pair, _NEVER) for pair in zip(parts, parts[1:])] + [_NEVER])
-        while (least := ranks[at := int(ranks.argmin())]) < _NEVER:
+        ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])] + [_NEVER]
+        waiting = [(least, at) for at, least in enumerate(ranks) if least < _NEVER]
+        heapify(waiting)
+
+        def refresh(at: int) -> None:
+            right = after[at]
+            ranks[at] = rank((parts[at], parts[right]), _NEVER) if right < count else _NEVER
+            if ranks[at] < _NEVER:
+                heappush(waiting, (ranks[at], at))
+
+        while waiting:
+            least, at = heappop(waiting)
+            if ranks[at] != least:
+                continue
             gone = after[at]
             parts[at] = self.merged[least]
             parts[gone], ranks[gone] = -1, _NEVER
             after[at] = after[gone]
             if after[at] < count:
                 before[after[at]] = at
-                ranks[at] = rank((parts[at], parts[after[at]]), _NEVER)
-            else:
-                ranks[at] = _NEVER
+            refresh(at)
             if at:
-                ranks[before[at]] = rank((parts[before[at]], parts[at]), _NEVER)
+                refresh(before[at])
         return [part for part in parts if part >= 0]
 
 

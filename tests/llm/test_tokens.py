@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -43,6 +44,15 @@ def test_encoding_and_decoding_agree_with_the_library(texts):
     assert bpe.digests(texts.limit(0), path).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ab", "a"])
+@pytest.mark.parametrize("length", [bpe.SHORT, bpe.SHORT + 1, 50_000])
+def test_very_long_words_agree_with_the_library(letters, length):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    word = "".join(random.Random(length).choices(letters, k=length))
+    own = bpe.WordBpe(open(path, encoding="utf-8").read())
+    assert own.encode(word) == Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids
+
+
 def test_token_counts_agree_with_a_unigram_model(texts):
     pieces = token_counts.unigram_pieces(os.path.join(FOLDER, "piece_bpe_32k.model"))
     spare = [(f"<0x{byte:02X}>", -1000.0) for byte in range(256)]
