@@ -21,7 +21,8 @@ def judged(spark):
         *[f"http://bluehats.com/fr/{n}" for n in range(5)],
     ]
     pages = spark.createDataFrame([(i, a, "x") for i, a in enumerate(addresses)], "page_id int, url string, host string")
-    words = {"red": 5, "blue": 5, "shoes": 3, "hats": 3, "s": 1}
+    words = [("red", 5), ("blue", 5), ("shoes", 3), ("hats", 3), ("s", 1)]
+    words = spark.createDataFrame(words, "word string, n long")
     return {row.page_id: row for row in urls.judge(pages, words).collect()}
 
 
@@ -46,4 +47,13 @@ def test_segmentation():
 
 
 def test_empty_table(spark):
-    assert urls.judge(spark.createDataFrame([], "page_id long, url string"), {}).count() == 0
+    words = spark.createDataFrame([], "word string, n long")
+    assert urls.judge(spark.createDataFrame([], "page_id long, url string"), words).count() == 0
+
+
+@pytest.mark.parametrize("others", [10**6, 10**8])
+def test_rare_words_still_split_names_when_the_rest_grows_a_hundredfold(spark, others):
+    words = [("red", 10), ("shoes", 10), ("other", others)]
+    names = spark.createDataFrame([("redshoes",), ("q" * 200,)], "name string")
+    found = dict(urls.split_names(names, spark.createDataFrame(words, "word string, n long")).collect())
+    assert found["redshoes"] == ["red", "shoes"] and "".join(found["q" * 200]) == "q" * 200
