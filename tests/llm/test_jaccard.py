@@ -89,6 +89,25 @@ def test_unrelated_short_texts_never_share_a_key(percent, words):
     assert shared == 0
 
 
+def test_texts_that_share_a_common_notice_are_not_compared(spark, monkeypatch):
+    """The made-up notice is a fifth of each text; the texts have nothing else in common."""
+    chance = random.Random(3)
+    notice = " ".join(f"notice{n}" for n in range(16))
+    rows = [(n, notice + "".join(f" w{chance.randrange(10**9)}" for _ in range(64 + n % 9))) for n in range(600)]
+    rows += [(600, rows[0][1] + " end"), (601, rows[1][1])]
+    compared, links = [], jaccard._links
+
+    def counted(cells, *rest):
+        compared.append(cells.count())
+        return links(cells, *rest)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard.similar_documents(documents, 80, 5).where("component_id <> doc_id")
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(600, 0), (601, 1)]
+    assert sum(compared) < 10
+
+
 def test_boundary_follows_the_lists(spark):
     """Sets that share parts by chance are looked up by subsets; others by their fewer parts."""
     chance = random.Random(5)
